@@ -8,7 +8,9 @@ most `max_hot_keys` of them are collected, a bounded list; their dimension
 rows are broadcast and joined without a shuffle, while all other fact rows
 take the ordinary shuffle join.  If more keys than the bound are hot, the
 split is skipped and adaptive skew-join handling splits the large partitions
-at run time instead.
+at run time instead.  The search itself is skipped when the optimizer's size
+estimate of the facts is below the adaptive skew threshold: no partition of
+such an input can be skewed enough to matter.
 """
 
 from __future__ import annotations
@@ -38,6 +40,21 @@ def hot_keys(facts: DataFrame, key: str, hot_rows: int, max_keys: int = MAX_HOT_
     return [r[0] for r in rows]
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        return -1
+
+
+def _small(df: DataFrame) -> bool:
+    limit = df.sparkSession.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
+    jvm = df.sparkSession.sparkContext._jvm
+    threshold = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit)
+    size = _estimated_bytes(df)
+    return 0 <= size < threshold
+
+
 def lookup_join(
     facts: DataFrame,
     dim: DataFrame,
@@ -49,7 +66,7 @@ def lookup_join(
     spark = facts.sparkSession
     if hot_rows is None:
         hot_rows = int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-    hot = hot_keys(facts, key, hot_rows) if hot_rows > 0 else []
+    hot = hot_keys(facts, key, hot_rows) if hot_rows > 0 and not _small(facts) else []
     if not hot:
         return facts.join(dim, key, how)
     is_hot = F.col(key).isin(hot)

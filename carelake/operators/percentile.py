@@ -2,13 +2,13 @@
 
 `exact_percentile` is exact for any input size without holding the values
 in one task.  Money columns are fixed-point, so each value is an integer
-number of cents.  The values are first counted per coarse bucket (the cents
-shifted right by 20 bits): a partial-aggregated group-by whose result has
-one row per bucket, so at most about two million rows even over the full
-decimal(12,2) range.  A running count over the buckets locates the one or
-two buckets holding the ranks the interpolation needs.  Only the values of
-those buckets are then counted per distinct cent (at most 2^20 per bucket)
-and ranked exactly.  Everything stays one lazy plan; the two ordered
+number of cents.  The values are first counted per distinct cent (a
+partial-aggregated group-by that stays distributed), then per coarse bucket
+(the cents shifted right by 20 bits), whose result has one row per bucket:
+at most about two million rows even over the full decimal(12,2) range.  A
+running count over the buckets locates the one or two buckets holding the
+ranks the interpolation needs, and only their distinct cents (at most 2^20
+per bucket) are ranked exactly.  Everything stays one lazy plan; the two ordered
 windows without a partition key each see at most those bounded counts.
 """
 
@@ -32,9 +32,10 @@ def exact_percentile(df: DataFrame, column: str, q: float, scale: int = 2) -> Da
     """
     units = (F.col(column).cast(T.DecimalType(18, scale)) * F.lit(10**scale)).cast("bigint")
     vals = df.select(units.alias("u")).where(F.col("u").isNotNull())
-    vals = vals.withColumn("b", F.shiftright("u", BUCKET_BITS))
+    # Count per distinct value once; every later step reads this histogram.
+    hist = vals.groupBy("u").agg(F.count(F.lit(1)).alias("c")).withColumn("b", F.shiftright("u", BUCKET_BITS))
 
-    counted = vals.groupBy("b").agg(F.count(F.lit(1)).alias("c"))
+    counted = hist.groupBy("b").agg(F.sum("c").alias("c"))
     upto = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = counted.select("b", "c", (F.sum("c").over(upto) - F.col("c")).alias("before"))
 
@@ -55,11 +56,7 @@ def exact_percentile(df: DataFrame, column: str, q: float, scale: int = 2) -> Da
 
     # At most two buckets hold the wanted ranks: the broadcast side is two rows.
     wanted = buckets.where(holds(k_lo) | holds(k_hi)).select("b", "before")
-    per_value = (
-        vals.join(F.broadcast(wanted), "b", "inner")
-        .groupBy("b", "before", "u")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    per_value = hist.join(F.broadcast(wanted), "b", "inner")
     within = Window.partitionBy("b").orderBy("u").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_value = per_value.select("u", "c", (F.col("before") + F.sum("c").over(within) - F.col("c")).alias("at"))
     x = F.col("u").cast("double") / float(10**scale)
@@ -88,8 +85,12 @@ def approx_cost_percentile(encounters: DataFrame, q: float = 0.9, accuracy: int
 
 def high_cost_encounters(encounters: DataFrame, patients: DataFrame, q: float = 0.9) -> DataFrame:
     """Encounters of known patients costing strictly more than the q cost percentile."""
-    threshold = cost_percentile(encounters, q).select("cost_p90").scalar()
-    costly = encounters.where(F.col("cost_per_encounter").cast("double") > threshold)
+    # The threshold is one number: computed once, then a plain filter literal.
+    threshold = cost_percentile(encounters, q).first().cost_p90
+    if threshold is None:
+        costly = encounters.where(F.lit(False))
+    else:
+        costly = encounters.where(F.col("cost_per_encounter").cast("double") > F.lit(threshold))
     attrs = patients.select("patient_id", "age", "age_group", "primary_condition", "payer_type")
     return (
         lookup_join(costly, attrs, "patient_id", "inner")
