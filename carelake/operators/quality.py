@@ -176,27 +176,64 @@ def check_type_bounds(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def validate_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
-    """All constraint checks as one result: check, table, column, rule, violations, passed."""
-    bounds = check_type_bounds(tables).select(
-        "table_name",
-        "column_name",
-        F.concat(F.lit("max_length "), F.col("max_length").cast("string")).alias("rule"),
-        "violations",
-    )
-    parts = [
-        ("check_primary_keys", check_primary_keys(tables)),
-        ("check_not_null", check_not_null(tables)),
-        ("check_ranges", check_ranges(tables)),
-        ("check_foreign_keys", check_foreign_keys(tables)),
-        ("check_type_bounds", bounds),
+def _rule_entries(name: str) -> list[tuple[str, str, str, object]]:
+    """(check, column, rule, violation condition) of every per-row rule of one table."""
+    key = schemas.PRIMARY_KEYS[name]
+    entries = [("check_primary_keys", key, "not_null", F.col(key).isNull())]
+    entries += [("check_not_null", c, "not_null", F.col(c).isNull()) for t, c in schemas.NOT_NULL_COLUMNS if t == name]
+    entries += [
+        ("check_ranges", c, rule, _out_of_range(c, low, high))
+        for t, c, rule, low, high in schemas.RANGE_RULES
+        if t == name
     ]
-    return _union(
-        [
-            df.select(F.lit(check).alias("check"), *CHECK_COLUMNS, (F.col("violations") == 0).alias("passed"))
-            for check, df in parts
-        ]
+    entries += [
+        ("check_type_bounds", c, f"max_length {n}", _too_long(c, n)) for t, c, n in schemas.TEXT_LENGTHS if t == name
+    ]
+    return entries
+
+
+def _all_rules_of(name: str, df: DataFrame) -> DataFrame:
+    """Every per-row rule and the key uniqueness of one table in a single aggregate."""
+    key = schemas.PRIMARY_KEYS[name]
+    entries = _rule_entries(name)
+    aggs = [F.count_if(cond).cast("bigint").alias(f"v{i}") for i, (_, _, _, cond) in enumerate(entries)]
+    aggs.append((F.count(F.col(key)) - F.count_distinct(F.col(key))).cast("bigint").alias("dups"))
+    structs = [
+        F.struct(
+            F.lit(check).alias("check"),
+            F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(rule).alias("rule"),
+            F.col(f"v{i}").alias("violations"),
+        )
+        for i, (check, column, rule, _) in enumerate(entries)
+    ]
+    structs.append(
+        F.struct(
+            F.lit("check_primary_keys").alias("check"),
+            F.lit(name).alias("table_name"),
+            F.lit(key).alias("column_name"),
+            F.lit("unique").alias("rule"),
+            F.col("dups").alias("violations"),
+        )
+    )
+    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+
+
+def validate_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
+    """All constraint checks as one result: check, table, column, rule, violations, passed.
+
+    Each base table is read by one aggregate that evaluates all of its
+    per-row rules together; the foreign keys add one anti join per fact.
+    """
+    parts = [_all_rules_of(name, tables[name]) for name in ("dim_patients", "fact_claims", "fact_encounters")]
+    parts.append(
+        check_primary_keys({"kpi_monthly_summary": tables["kpi_monthly_summary"]}).select(
+            F.lit("check_primary_keys").alias("check"), *CHECK_COLUMNS
+        )
     )
+    parts.append(check_foreign_keys(tables).select(F.lit("check_foreign_keys").alias("check"), *CHECK_COLUMNS))
+    return _union(parts).select("*", (F.col("violations") == 0).alias("passed"))
 
 
 def _with_known_patient(facts: DataFrame, patients: DataFrame) -> DataFrame:
