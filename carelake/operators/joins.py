@@ -61,12 +61,22 @@ def lookup_join(
     key: str,
     how: str = "left",
     hot_rows: int | None = None,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
-    """facts JOIN dim USING key, where `dim` holds at most one row per key."""
+    """facts JOIN dim USING key, where `dim` holds at most one row per key.
+
+    `hot_source`, when given, is a cheaper superset of the facts' keys (such
+    as the raw extract before deduplication) used to find the hot keys: its
+    key counts bound the facts' counts from above, so no hot key is missed.
+    """
     spark = facts.sparkSession
+    source = hot_source if hot_source is not None else facts
     if hot_rows is None:
         hot_rows = int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-    hot = hot_keys(facts, key, hot_rows) if hot_rows > 0 and not _small(facts) else []
+        search = hot_rows > 0 and not _small(source)
+    else:
+        search = hot_rows > 0
+    hot = hot_keys(source, key, hot_rows) if search else []
     if not hot:
         return facts.join(dim, key, how)
     is_hot = F.col(key).isin(hot)

@@ -73,17 +73,22 @@ def enrich_encounters(first: DataFrame) -> DataFrame:
     )
 
 
-def claims_with_payer(claims: DataFrame, patients: DataFrame) -> DataFrame:
-    """Every claim with its patient's payer type; null for orphan or null patients."""
+def claims_with_payer(claims: DataFrame, patients: DataFrame, hot_source: DataFrame | None = None) -> DataFrame:
+    """Every claim with its patient's payer type; null for orphan or null patients.
+
+    `hot_source` (such as the raw feed) is where hot patients are looked for.
+    """
     payer = patients.select("patient_id", "payer_type")
-    joined = lookup_join(claims, payer, "patient_id", "left")
+    joined = lookup_join(claims, payer, "patient_id", "left", hot_source=hot_source)
     return joined.select(*[f.name for f in schemas.FACT_CLAIMS.fields], "payer_type")
 
 
-def encounters_with_patient(encounters: DataFrame, patients: DataFrame) -> DataFrame:
+def encounters_with_patient(
+    encounters: DataFrame, patients: DataFrame, hot_source: DataFrame | None = None
+) -> DataFrame:
     """Every encounter with its patient's chronic flag, age band and payer type."""
     attrs = patients.select("patient_id", "is_chronic", "age_group", "payer_type")
-    joined = lookup_join(encounters, attrs, "patient_id", "left")
+    joined = lookup_join(encounters, attrs, "patient_id", "left", hot_source=hot_source)
     return joined.select(
         *[f.name for f in schemas.FACT_ENCOUNTERS.fields], "is_chronic", "age_group", "payer_type"
     )

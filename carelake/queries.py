@@ -54,13 +54,13 @@ def transform_encounters(spark: SparkSession, folder: str) -> DataFrame:
 def claims_with_payer(spark: SparkSession, folder: str) -> DataFrame:
     """Claims with their patient's payer type."""
     wh = _wh(spark, folder)
-    return transforms.claims_with_payer(wh.fact_claims, wh.dim_patients)
+    return transforms.claims_with_payer(wh.fact_claims, wh.dim_patients, hot_source=wh.claims_raw)
 
 
 def encounters_with_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Encounters with their patient's chronic flag, age band and payer type."""
     wh = _wh(spark, folder)
-    return transforms.encounters_with_patient(wh.fact_encounters, wh.dim_patients)
+    return transforms.encounters_with_patient(wh.fact_encounters, wh.dim_patients, hot_source=wh.encounters_raw)
 
 
 # Breakdowns

@@ -57,3 +57,12 @@ def test_hot_key_split_equals_plain_join(spark):
     plain = facts.join(dim, "patient_id", "left")
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     assert split.where(F.col("payer") == "A").count() == 300
+    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_keys_found_in_a_superset_source(spark):
+    facts = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1)], "patient_id string, n int")
+    raw = facts.unionByName(facts)
+    dim = spark.createDataFrame([("hot", "A"), ("cold", "B")], "patient_id string, payer string")
+    split = lookup_join(facts, dim, "patient_id", "left", hot_rows=60, hot_source=raw)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, facts.join(dim, "patient_id", "left").collect()))
