@@ -100,3 +100,19 @@ def test_partitioned_layout_prunes_months(spark, scratch):
     plan = one_month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "2023-01" in plan.split("PartitionFilters: [")[1].split("]")[0], plan
     assert one_month.count() == 2
+
+
+def test_create_tables_declares_typed_tables(spark, scratch):
+    from carelake.sources.catalog import create_tables
+
+    names = create_tables(spark, f"{scratch}/warehouse")
+    try:
+        assert names == list(schemas.STORED_SCHEMAS)
+        claims = spark.table("fact_claims")
+        declared = [(f.name, f.dataType) for f in schemas.FACT_CLAIMS.fields]
+        assert [(f.name, f.dataType) for f in claims.schema.fields][:-1] == declared
+        assert claims.schema.fields[-1].name == "created_at" and claims.count() == 0
+        create_tables(spark, f"{scratch}/warehouse")
+    finally:
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -86,3 +86,15 @@ def test_month_missing_from_both_facts_is_skipped_by_rolling_mean(spark):
     c = spark.createDataFrame([], schemas.FACT_CLAIMS)
     got = [(r.month, r.rolling_avg_los) for r in monthly.rolling_avg_los(monthly.monthly_summary(c, e)).collect()]
     assert got == [("2023-01", M("2.00")), ("2023-03", M("3.00"))]
+
+
+def test_executive_summary_shows_dashes_for_missing_kpis(spark):
+    e = spark.createDataFrame([], schemas.FACT_ENCOUNTERS)
+    c = spark.createDataFrame([], schemas.FACT_CLAIMS)
+    p = spark.createDataFrame([], schemas.DIM_PATIENTS)
+    rows = {r.position: r for r in kpis.executive_summary(kpis.compute_kpis(e, c, p)).collect()}
+    assert len(rows) == 10
+    assert rows[1].value == "0" and rows[7].value == "$0"
+    assert (rows[4].value, rows[4].status) == ("—", "—")
+    assert (rows[5].value, rows[5].status) == ("—", "—")
+    assert rows[5].benchmark == "15%"
