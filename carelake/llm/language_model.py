@@ -77,6 +77,20 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent(counts: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """The most frequent words and their counts, by rank; HELD_WORDS or fewer.
+
+    Words are first counted by the size of their counts, in steps of a fifth, which gives
+    the least count that few enough words have.
+    """
+    step = F.floor(F.log2("n") * 4)
+    sizes = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # a few hundred at most
+    within = [r["step"] for r, n in zip(sizes, np.cumsum([r["count"] for r in sizes]), strict=True) if n <= HELD_WORDS]
+    found = counts.where(step >= within[-1] if within else F.lit(False)).select("word", "n").toArrow().to_pandas()
+    found = found.sort_values(["n", "word"], ascending=[False, True])
+    return [w.encode() for w in found["word"]], found["n"].to_numpy(np.int64)
+
+
 def contexts(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word before each token and the one before that: frequent ones by rank, then "another word" and "none"."""
     seen = np.where((ids < 0) | (ids >= CONTEXTS - 2), CONTEXTS - 2, ids)
@@ -207,8 +221,7 @@ def score(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str = "text")
     learnt = docs.where("not held_out")
     counts = stored(word_counts(learnt))
     n_all, n_words = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    held = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()
-    held_n = np.array([r["n"] for r in held] or [0])
+    held, held_n = frequent(counts)
     named = held_n[: OUTCOMES - 1]
     n_rare, rare_words = n_all - int(named.sum()), max(0, n_words - OUTCOMES + 1)
     frequency = np.full(OUTCOMES, 0.5)
@@ -216,7 +229,7 @@ def score(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str = "text")
     frequency[-1] += n_rare
     frequency /= frequency.sum()
 
-    words = spark.sparkContext.broadcast([r["word"].encode() for r in held])
+    words = spark.sparkContext.broadcast(held)
     model = fit(learnt, words, frequency)
     trained = spark.sparkContext.broadcast(model)
 
