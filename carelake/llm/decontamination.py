@@ -93,7 +93,7 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
     suspects = docs.join(places.where(F.size("known") > 0).select("doc_id", "known"), "doc_id").select(
         "doc_id", "known", match_words(F.col("text")).alias("words")
     )
-    hits = _hits(suspects, wanted, lengths)
+    hits = stored(_hits(suspects, wanted, lengths))
     last = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(last), F.lit(0)))
     n_hit = hits.select("doc_id", "start", "end").distinct().select("doc_id", F.greatest(fresh, F.lit(0)).alias("fresh")).groupBy("doc_id").agg(F.sum("fresh").alias("n_hit"))
