@@ -103,7 +103,10 @@ def near_links(prints: DataFrame, most: int = MAX_BITS) -> DataFrame:
     are connected through the listed ones.
     """
     entry = F.concat(_ball(_half(F.col("print"), 0), 32, 0), _ball(_half(F.col("print"), 1), 32, 1))
-    entries = prints.select("print").distinct().select("print", F.explode(entry).alias("key"))
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Fingerprints are small and their keys many: few input bytes must not mean few tasks.
+    distinct = prints.select("print").distinct().repartition(tasks, "print")
+    entries = distinct.select("print", F.explode(entry).alias("key"))
     crowded = stored(entries.groupBy("key").count().where(F.col("count") > KEY_ENTRIES).select("key"))
     within = entries.join(crowded, "key", "left_semi").select("print", "key", F.explode(_quarters(F.col("key"), F.col("print"))).alias("part"))
     alone = entries.join(crowded, "key", "left_anti").withColumn("part", F.lit(0).cast("long"))
