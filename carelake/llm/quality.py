@@ -133,4 +133,6 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that break no rule, with their own columns."""
-    return judge(docs, rules).where(F.size("failed_rules") == 0).select("document.*")
+    good = F.when(F.size("failed_rules") == 0, F.array("document")).otherwise(F.array())
+    # A filter would move below the projection and measure each text again for every rule.
+    return judge(docs, rules).select(F.explode(good).alias("document")).select("document.*")
