@@ -69,7 +69,7 @@ def _record(kind: str, content_type: str, content: str, r) -> tuple:
         "WARC-Type": kind, "WARC-Record-ID": name, "WARC-Refers-To": r.record_id, "WARC-Target-URI": r.target_uri, "WARC-Date": r.warc_date,
         "WARC-Block-Digest": digest(block), "WARC-Refers-To-Payload-Digest": r.payload_digest, "Content-Type": content_type, "Content-Length": len(block),
     }
-    head = "".join(f"{k}: {re.sub(r'[\\r\\n]+', ' ', str(v))}\r\n" for k, v in fields.items() if v is not None)
+    head = "".join(f"{k}: {re.sub(r'[\r\n]+', ' ', str(v))}\r\n" for k, v in fields.items() if v is not None)
     record = b"WARC/1.1\r\n" + head.encode("utf-8", "replace") + b"\r\n" + block + b"\r\n\r\n"
     return name, r.record_id, kind, r.target_uri, r.warc_date, content_type, fields["WARC-Block-Digest"], r.payload_digest, content, record
 
