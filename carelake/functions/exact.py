@@ -8,6 +8,8 @@ once, at the requested scale.  A zero divisor yields null (`try_divide`).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,10 +37,14 @@ def exact_ratio(
 
     `scale` is the decimal scale of the numerator (0 for counts, 2 for money).
     """
-    num = numerator.cast(T.DecimalType(24, scale))
-    if factor != 1:
-        num = num * F.lit(factor).cast(T.DecimalType(4, 0))
-    out = F.round(F.try_divide(num, denominator.cast(T.DecimalType(18, 0))), places)
+    whole = T.DecimalType(38, 0)
+    scaled = numerator.cast(T.DecimalType(24, scale)) * F.lit(factor * 10 ** (places + scale)).cast(T.DecimalType(10, 0))
+    num = scaled.cast(whole)
+    den = F.nullif(denominator.cast(T.DecimalType(18, 0)), F.lit(0).cast(T.DecimalType(18, 0))) * F.lit(10**scale).cast(T.DecimalType(4, 0))
+    # Half away from zero in whole numbers: a quotient with decimals would be rounded before.
+    size = F.call_function("div", (F.abs(num) * 2 + den).cast(whole), (den * 2).cast(whole))
+    signed = F.when(num < 0, -size).otherwise(size).cast(T.DecimalType(20, 0))
+    out = (signed * F.lit(Decimal(1).scaleb(-places))).cast(T.DecimalType(20 + places, places))
     return out.cast(dtype) if dtype is not None else out
 
 

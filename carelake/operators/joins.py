@@ -1,16 +1,9 @@
-"""Skew-aware lookup of dimension attributes.
+"""Lookup of dimension attributes by a key that may be null or very frequent.
 
-Facts reference the patient dimension by `patient_id`, and one patient may
-own a large share of all fact rows.  A plain shuffle join sends every row of
-that key to one task.  `lookup_join` first finds the keys holding more than
-`hot_rows` fact rows (a map-side-combined count of the key column only).  At
-most `max_hot_keys` of them are collected, a bounded list; their dimension
-rows are broadcast and joined without a shuffle, while all other fact rows
-take the ordinary shuffle join.  If more keys than the bound are hot, the
-split is skipped and adaptive skew-join handling splits the large partitions
-at run time instead.  The search itself is skipped when the optimizer's size
-estimate of the facts is below the adaptive skew threshold: no partition of
-such an input can be skewed enough to matter.
+The plan is the same at every size: a shuffle join that run-time adaptation may turn
+into a broadcast join, or split where one key owns a large share of the facts. Null keys
+match nothing, yet would all be sent to one task; they are dealt out by a second join
+column instead, which is 0 for every other row.
 """
 
 from __future__ import annotations
@@ -18,68 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS_CONF = "spark.carelake.hotKeyRows"
-DEFAULT_HOT_ROWS = 2_000_000
-MAX_HOT_KEYS = 1000
+NULL_SHARES = 1000
 
 
-def hot_keys(facts: DataFrame, key: str, hot_rows: int, max_keys: int = MAX_HOT_KEYS) -> list | None:
-    """Non-null keys with more than `hot_rows` rows; None when more than `max_keys`."""
-    rows = (
-        facts.select(key)
-        .where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > hot_rows)
-        .select(key)
-        .limit(max_keys + 1)
-        .collect()
-    )
-    if len(rows) > max_keys:
-        return None
-    return [r[0] for r in rows]
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except Exception:
-        return -1
-
-
-def _small(df: DataFrame) -> bool:
-    limit = df.sparkSession.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
-    jvm = df.sparkSession.sparkContext._jvm
-    threshold = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit)
-    size = _estimated_bytes(df)
-    return 0 <= size < threshold
-
-
-def lookup_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "left",
-    hot_rows: int | None = None,
-    hot_source: DataFrame | None = None,
-) -> DataFrame:
-    """facts JOIN dim USING key, where `dim` holds at most one row per key.
-
-    `hot_source`, when given, is a cheaper superset of the facts' keys (such
-    as the raw extract before deduplication) used to find the hot keys: its
-    key counts bound the facts' counts from above, so no hot key is missed.
-    """
-    spark = facts.sparkSession
-    source = hot_source if hot_source is not None else facts
-    if hot_rows is None:
-        hot_rows = int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-        search = hot_rows > 0 and not _small(source)
-    else:
-        search = hot_rows > 0
-    hot = hot_keys(source, key, hot_rows) if search else []
-    if not hot:
-        return facts.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_part = facts.where(~is_hot | F.col(key).isNull()).join(dim, key, how)
-    return hot_part.unionByName(cold_part)
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """facts JOIN dim USING key, where `dim` holds at most one row per key."""
+    if how == "inner":
+        return facts.where(F.col(key).isNotNull()).join(dim, key)
+    share = 1 + F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(NULL_SHARES))
+    dealt = facts.withColumn("_share", F.when(F.col(key).isNull(), share).otherwise(0))
+    return dealt.join(dim.withColumn("_share", F.lit(0).cast("long")), [key, "_share"], how).drop("_share")

@@ -85,12 +85,8 @@ def approx_cost_percentile(encounters: DataFrame, q: float = 0.9, accuracy: int
 
 def high_cost_encounters(encounters: DataFrame, patients: DataFrame, q: float = 0.9) -> DataFrame:
     """Encounters of known patients costing strictly more than the q cost percentile."""
-    # The threshold is one number: computed once, then a plain filter literal.
-    threshold = cost_percentile(encounters, q).first().cost_p90
-    if threshold is None:
-        costly = encounters.where(F.lit(False))
-    else:
-        costly = encounters.where(F.col("cost_per_encounter").cast("double") > F.lit(threshold))
+    threshold = cost_percentile(encounters, q).scalar()
+    costly = encounters.where(F.col("cost_per_encounter").cast("double") > threshold)
     attrs = patients.select("patient_id", "age", "age_group", "primary_condition", "payer_type")
     return (
         lookup_join(costly, attrs, "patient_id", "inner")

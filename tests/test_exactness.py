@@ -1,4 +1,4 @@
-"""Properties checked against brute force: percentile, dedup, skew-split joins."""
+"""Properties checked against brute force or by hand: percentile, dedup, lookups, rounding, CSV."""
 
 import random
 from decimal import Decimal as M
@@ -7,9 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelake import schemas
+from carelake.functions.exact import exact_ratio
 from carelake.operators.dedup import dedup_first
 from carelake.operators.joins import lookup_join
 from carelake.operators.percentile import BUCKET_BITS, exact_percentile
+from carelake.sources.csv import read_csv, write_table_csv
 
 
 def _brute(values, q):
@@ -47,22 +50,35 @@ def test_dedup_keeps_smallest_sequence_with_null_key_group(spark):
     assert got == [("", "n1"), ("a", "first"), ("b", "only")]
 
 
-def test_hot_key_split_equals_plain_join(spark):
+def test_lookup_with_one_dominant_patient_and_many_null_ids(spark):
     facts = spark.createDataFrame(
-        [("hot", i) for i in range(300)] + [("cold%d" % i, i) for i in range(50)] + [(None, 1), ("orphan", 2)],
-        "patient_id string, n int",
+        [("hot", i) for i in range(300)] + [("cold1", 1), ("orphan", 2)] + [(None, i) for i in range(100)], "patient_id string, n int"
     )
     dim = spark.createDataFrame([("hot", "A"), ("cold1", "B"), ("cold2", "C")], "patient_id string, payer string")
-    split = lookup_join(facts, dim, "patient_id", "left", hot_rows=100)
+    found = lookup_join(facts, dim, "patient_id")
     plain = facts.join(dim, "patient_id", "left")
-    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    assert split.where(F.col("payer") == "A").count() == 300
-    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert lookup_join(facts, dim, "patient_id", "inner").count() == 301
+    plan = found.hint("merge")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "_share" in plan
 
 
-def test_hot_keys_found_in_a_superset_source(spark):
-    facts = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1)], "patient_id string, n int")
-    raw = facts.unionByName(facts)
-    dim = spark.createDataFrame([("hot", "A"), ("cold", "B")], "patient_id string, payer string")
-    split = lookup_join(facts, dim, "patient_id", "left", hot_rows=60, hot_source=raw)
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, facts.join(dim, "patient_id", "left").collect()))
+@pytest.mark.parametrize(
+    ("part", "whole", "percent"),
+    [(1_000, 20_000_001, "0.00"), (1_000, 20_000_000, "0.01"), (1_000, 19_999_999, "0.01"), (-1_000, 20_000_000, "-0.01"), (1, 3, "33.33"), (1, 0, None)],
+)
+def test_percent_is_rounded_once(spark, part, whole, percent):
+    df = spark.createDataFrame([(part, whole)], "part long, whole long")
+    got = df.select(exact_ratio(F.col("part"), F.col("whole"), 2, factor=100)).first()[0]
+    assert got == (None if percent is None else M(percent))
+
+
+def test_csv_keeps_every_text(spark, scratch):
+    # Made-up ids with line breaks, quotes, backslashes and nothing at all.
+    texts = ["", None, " a ", "a\nb", "a\r\nb", "\\", "\\n", "\\e", 'say "x", y', "\\\\\n", "None"]
+    fields = schemas.STORED_SCHEMAS["dim_patients"].fields
+    rows = [tuple(t if f.dataType.simpleString() == "string" else None for f in fields) for t in texts]
+    df = spark.createDataFrame(rows, schemas.STORED_SCHEMAS["dim_patients"])
+    write_table_csv(df, f"{scratch}/dim_patients")
+    got = read_csv(spark, f"{scratch}/dim_patients", "dim_patients")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
