@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import breakdowns, monthly, percentile, transforms
+from carelake.operators import breakdowns, monthly, percentile, transforms, trends
 from carelake.plans.warehouse import Warehouse
 
 
@@ -404,3 +404,22 @@ def stream_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
         extract_path(folder, "encounters_raw"),
         run_folder(spark, "stream-summary"),
     )
+
+
+# Trends
+
+
+def denial_by_claim_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Denial percent and revenue gap per claim type and month."""
+    return trends.denial_by_claim_type(_wh(spark, folder).fact_claims)
+
+
+def readmission_by_payer_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly readmission percent per payer type."""
+    wh = _wh(spark, folder)
+    return trends.readmission_by_payer_month(wh.fact_encounters, wh.dim_patients)
+
+
+def claims_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of the days between service and receipt of claims."""
+    return trends.claims_lag_profile(_wh(spark, folder).claims_raw)
