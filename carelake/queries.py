@@ -8,9 +8,11 @@ jobs that store data write under the session's shared folder
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import breakdowns, monthly, percentile, transforms, trends
+from carelake.operators import breakdowns, monthly, patients, percentile, transforms, trends, versions
 from carelake.plans.warehouse import Warehouse
 
 
@@ -338,12 +340,33 @@ def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     from carelake.session import run_folder
     from carelake.sources import layout
 
+    return layout.partition_counts(spark, _store_facts(spark, folder, run_folder(spark, "partitioned")))
+
+
+def _store_facts(spark: SparkSession, folder: str, root: str) -> dict[str, str]:
+    """Both facts stored by month under `root`; their paths by name."""
+    from carelake.sources import layout
+
     wh = _wh(spark, folder)
-    root = run_folder(spark, "partitioned")
-    paths = {}
-    for name in ("fact_claims", "fact_encounters"):
-        paths[name] = layout.write_partitioned(getattr(wh, name), name, f"{root}/{name}")
-    return layout.partition_counts(spark, paths)
+    return {name: layout.write_partitioned(getattr(wh, name), name, f"{root}/{name}") for name in layout.LAYOUT}
+
+
+def lookup_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Emergency claims and cardiology stays of one week, looked up in the stored facts."""
+    from carelake.plans import lookup
+    from carelake.session import run_folder
+
+    root = run_folder(spark, "lookup")
+    _store_facts(spark, folder, root)
+    return lookup.lookup_facts(spark, root, date(2023, 3, 6), date(2023, 3, 12), "ER", "Cardiology")
+
+
+def clean_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The base tables stored with standard category texts, and every text found with its standard."""
+    from carelake.plans import clean
+    from carelake.session import run_folder
+
+    return clean.clean_categories(_wh(spark, folder).tables(), run_folder(spark, "clean"))
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,3 +446,27 @@ def readmission_by_payer_month(spark: SparkSession, folder: str) -> DataFrame:
 def claims_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of the days between service and receipt of claims."""
     return trends.claims_lag_profile(_wh(spark, folder).claims_raw)
+
+
+# Patients and claims over time
+
+
+def claims_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each claim and when it was valid."""
+    return versions.claims_history(_wh(spark, folder).claims_raw)
+
+
+def claims_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Denials and approved dollars per month, as first received and as last corrected."""
+    return versions.claims_restatement(_wh(spark, folder).claims_raw)
+
+
+def patient_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims, stays and dollars of every patient."""
+    wh = _wh(spark, folder)
+    return patients.patient_utilization(wh.dim_patients, wh.fact_claims, wh.fact_encounters)
+
+
+def readmission_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered readmission flags beside those derived from the patients' next admissions."""
+    return patients.readmission_audit(_wh(spark, folder).fact_encounters)

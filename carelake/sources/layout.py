@@ -2,11 +2,11 @@
 
 Each fact table is stored in one folder per month (nulls in a folder of
 their own), so a month filter prunes whole folders.  Rows are range
-partitioned by (month, patient_id, record key) and sorted the same way
-within each file: every month spreads over many tasks even when one
-patient dominates it (the record key splits a hot patient), and Parquet
-min/max statistics plus a bloom filter on patient_id let patient lookups
-skip most row groups.
+partitioned by (month, day, category, record key) and sorted the same way
+within each file: every month spreads over many tasks, whatever one
+patient or category holds of it.  Parquet min/max statistics let lookups by
+day and category skip most row groups, and a bloom filter on patient_id
+does the same for lookups by patient.
 """
 
 from __future__ import annotations
@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from carelake import schemas
 
+# Sort order of each fact table.
 LAYOUT = {
-    "fact_claims": ("claim_id", ["month", "patient_id", "claim_id"]),
-    "fact_encounters": ("encounter_id", ["month", "patient_id", "encounter_id"]),
+    "fact_claims": ["month", "claim_date", "claim_type", "claim_id"],
+    "fact_encounters": ["month", "admit_date", "department", "encounter_id"],
 }
 
 
 def write_partitioned(df: DataFrame, table: str, path: str, partitions: int | None = None) -> str:
     """Store fact `table` under `path`, one folder per month; returns the path."""
-    _, order = LAYOUT[table]
+    order = LAYOUT[table]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.repartitionByRange(n, *order)
