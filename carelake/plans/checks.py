@@ -2,17 +2,20 @@
 
 `store_validation` keeps one pass-or-fail row per declared rule as a
 validation table.  `load_with_quarantine` enforces the rules at load: rows
-that break any rule go to a quarantine table with the rules they break, and
-only clean rows are stored in the warehouse tables.
+that break any rule are set aside in a folder of their own with the rules
+they break, apart from the clean rows of the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from carelake.operators.quality import tag_violations, validate_warehouse
 from carelake import schemas
+from carelake.operators.quality import tag_violations, validate_warehouse
 
 
 def store_validation(tables: dict[str, DataFrame], path: str) -> DataFrame:
@@ -23,21 +26,23 @@ def store_validation(tables: dict[str, DataFrame], path: str) -> DataFrame:
 
 
 def load_with_quarantine(tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Store clean rows under `root/<table>`, violators under `root/quarantine`; return the quarantine."""
+    """Store the base tables under `root/<table>`; return the rows that break rules, with those rules.
+
+    Every row is written once: to the folder `valid=true`, which is the warehouse table
+    that `valid_rows` reads, or to `valid=false`, its quarantine.
+    """
     spark = next(iter(tables.values())).sparkSession
-    staged = {}
+    broken = []
     for name, tagged in tag_violations(tables).items():
-        path = f"{root}/_tagged/{name}"
-        tagged.write.mode("overwrite").parquet(path)
-        staged[name] = spark.read.parquet(path)
-    quarantine = None
-    for name, df in staged.items():
-        key = schemas.PRIMARY_KEYS[name]
-        clean = df.where(F.size("rules") == 0).drop("rules")
-        clean.write.mode("overwrite").parquet(f"{root}/{name}")
-        bad = df.where(F.size("rules") > 0).select(
-            F.lit(name).alias("table_name"), F.col(key).alias("record_key"), "rules"
-        )
-        quarantine = bad if quarantine is None else quarantine.unionByName(bad)
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+        split = tagged.withColumn("valid", F.size("rules") == 0)
+        split.write.mode("overwrite").partitionBy("valid").parquet(f"{root}/{name}")
+        invalid = spark.read.schema(split.schema).parquet(f"{root}/{name}").where("not valid")
+        broken.append(invalid.select(F.lit(name).alias("table_name"), F.col(schemas.PRIMARY_KEYS[name]).alias("record_key"), "rules"))
+    return reduce(DataFrame.unionByName, broken)
+
+
+def valid_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of a base table stored by `load_with_quarantine` that break no rule."""
+    declared = schemas.STORED_SCHEMAS[name]
+    stored = spark.read.schema(T.StructType([*declared.fields, T.StructField("valid", T.BooleanType())])).parquet(f"{root}/{name}")
+    return stored.where("valid").select(*declared.names)

@@ -319,10 +319,13 @@ def write_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_jdbc(spark: SparkSession, folder: str) -> DataFrame:
     """The four stored tables written to the warehouse database."""
-    from carelake.session import database_url
+    from carelake.session import DATABASE_URL_CONF, database_url
     from carelake.sources import jdbc
 
-    return jdbc.write_jdbc(_wh(spark, folder).tables(), database_url(spark))
+    url = database_url(spark)
+    if not url:
+        raise RuntimeError(f"set {DATABASE_URL_CONF} to the address of the warehouse database")
+    return jdbc.write_jdbc(_wh(spark, folder).tables(), url)
 
 
 def save_with_fallback(spark: SparkSession, folder: str) -> DataFrame:

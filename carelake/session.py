@@ -52,14 +52,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
 DATABASE_URL_CONF = "spark.carelake.jdbc.url"
 
 
-def database_url(spark: SparkSession) -> str:
+def database_url(spark: SparkSession) -> str | None:
     """JDBC URL of the warehouse database: `spark.carelake.jdbc.url`.
 
-    Without that setting, an embedded in-memory Derby database inside the
-    Spark driver's JVM is used (no server, no port); it lives as long as the
-    session and only this process sees it.
+    Without that setting, a local session uses an embedded in-memory Derby
+    database inside its own process (no server, no port), which lives as long
+    as the session. On a cluster each executor would open an empty database
+    of its own, so there is none: loads then go to CSV.
     """
     url = spark.conf.get(DATABASE_URL_CONF, None)
-    if url:
+    if url or not spark.sparkContext.master.startswith("local"):
         return url
     return "jdbc:derby:memory:carelake;create=true"

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carelake.operators import categories, patients, transforms, versions
-from carelake.plans import clean, lookup
+from carelake.plans import checks, clean, lookup
 from carelake.plans.warehouse import Warehouse
 from carelake.sources import layout
 from fixtures import D, M, raw_claims, raw_encounters, rows, write_extracts
@@ -74,3 +74,14 @@ def test_lookup_opens_only_the_months_asked_for(spark, scratch):
     assert sorted(r[1] for r in rows(found)) == ["CLM000003", "ENC000003"]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan and "PushedFilters: [IsNotNull(claim_date)" in plan
+
+
+def test_load_sets_invalid_rows_apart_and_loses_none(spark, odd, scratch):
+    tables = Warehouse(spark, odd).tables()
+    broken = checks.load_with_quarantine(tables, scratch).groupBy("table_name").count()
+    broken = {r.table_name: r["count"] for r in broken.collect()}
+    assert broken
+    for name in categories.STANDARD:
+        valid = checks.valid_rows(spark, scratch, name)
+        assert valid.dtypes == tables[name].dtypes
+        assert valid.count() + broken.get(name, 0) == tables[name].count()
