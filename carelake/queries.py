@@ -379,6 +379,14 @@ def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     return views.publish_views(spark, _wh(spark, folder).tables())
 
 
+def deploy_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Permanent typed tables and views, loaded, with the non-null values of every column."""
+    from carelake.plans import deploy
+    from carelake.session import run_folder
+
+    return deploy.deploy_warehouse(_wh(spark, folder), run_folder(spark, "tables"))
+
+
 def run_etl(spark: SparkSession, folder: str) -> DataFrame:
     """The full-refresh load of the warehouse."""
     from carelake.plans import etl
