@@ -59,6 +59,19 @@ def test_jdbc_round_trip_in_parallel_ranges(spark):
         assert back.count() == written[name]
 
 
+def test_failed_database_load_keeps_the_old_tables(spark):
+    url = _derby()
+    old = _tables(spark)
+    jdbc.write_jdbc(old, url)
+    broken = old["fact_encounters"].withColumn("department", F.raise_error(F.lit("made up to stop the load")).cast("string"))
+    with pytest.raises(Exception, match="made up to stop the load"):
+        jdbc.write_jdbc({name: df.limit(1) for name, df in old.items()} | {"fact_encounters": broken}, url)
+    for name, df in old.items():
+        assert jdbc.read_jdbc(spark, url, name).count() == df.count()
+    jdbc.write_jdbc({name: df.limit(1) for name, df in old.items()}, url)
+    assert {jdbc.read_jdbc(spark, url, name).count() for name in old} == {1}
+
+
 def test_load_falls_back_to_csv_when_database_is_missing(spark, scratch):
     tables = _tables(spark)
     csv.write_csv(tables, scratch)
@@ -89,6 +102,17 @@ def test_ingest_fails_on_missing_column_or_type(spark, scratch):
         read_typed(spark, f"{scratch}/typed", schemas.CLAIMS_RAW)
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_ingest_checks_every_file(spark, scratch, fmt):
+    raw = raw_claims(spark).coalesce(1)
+    raw.write.format(fmt).save(f"{scratch}/feed")
+    raw.write.format(fmt).mode("append").save(f"{scratch}/feed")
+    assert read_typed(spark, f"{scratch}/feed", schemas.CLAIMS_RAW, fmt).count() == 2 * len(CLAIMS)
+    raw.drop("diagnosis_code").write.format(fmt).mode("append").save(f"{scratch}/feed")
+    with pytest.raises(SchemaMismatchError, match="missing column diagnosis_code"):
+        read_typed(spark, f"{scratch}/feed", schemas.CLAIMS_RAW, fmt)
+
+
 def test_partitioned_layout_prunes_months(spark, scratch):
     claims = transforms.transform_claims(raw_claims(spark, CLAIMS + [("CLM9", "P1", "Lab", M("1.00"), M("1.00"), True, None, "I10")]))
     path = layout.write_partitioned(claims, "fact_claims", f"{scratch}/fc")
