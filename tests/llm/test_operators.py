@@ -120,6 +120,24 @@ def test_shared_passages(docs):
     assert {f[0] for f in found} == {0, 1, 2, 3}
 
 
+def _found(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [(r.doc_id, r.start, r.end, r.other_id) for r in passages.shared_passages(table).collect()]
+
+
+def _made_up(name, n):
+    return [f"{name}{i}" for i in range(n)]
+
+
+def test_shared_passages_despite_chance_partners(spark):
+    passage = _made_up("p", 55)
+    # Made-up documents before and after the two holders have every short run of the passage, but never 50 words of it.
+    chance = [" ".join(w for i in range(k, 50, 5) for w in [*passage[i : i + 5], *_made_up(f"c{k}x{i}x", 9)]) for k in range(5)]
+    holders = [" ".join([*_made_up(f"h{k}x", 30), *passage, *_made_up(f"t{k}x", 30)]) for k in range(2)]
+    found = _found(spark, [*chance, *holders, *chance])
+    assert {(5, 6), (6, 5)} <= {(d, o) for d, start, end, o in found if start <= 30 and end >= 85}
+
+
 def test_language_model_is_normalised_and_learns(docs, spark):
     random = np.random.default_rng(3)
     pairs = [f"{a} {a}x" for a in "pqrstuvw"]  # each word foretells the next
