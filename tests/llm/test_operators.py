@@ -138,6 +138,14 @@ def test_shared_passages_despite_chance_partners(spark):
     assert {(5, 6), (6, 5)} <= {(d, o) for d, start, end, o in found if start <= 30 and end >= 85}
 
 
+@pytest.mark.parametrize("every", [5, 6, 8])
+def test_shared_passages_with_spread_changes(spark, every):
+    passage = _made_up("p", 120)
+    changed = [f"new{i}" if i % every == every - 1 else w for i, w in enumerate(passage)]
+    found = _found(spark, [" ".join(passage), " ".join(changed)])
+    assert {d for d, start, end, _ in found if end - start >= 115} == {0, 1}
+
+
 def test_language_model_is_normalised_and_learns(docs, spark):
     random = np.random.default_rng(3)
     pairs = [f"{a} {a}x" for a in "pqrstuvw"]  # each word foretells the next
