@@ -146,6 +146,14 @@ def test_shared_passages_with_spread_changes(spark, every):
     assert {d for d, start, end, _ in found if end - start >= 115} == {0, 1}
 
 
+def test_shared_passages_at_every_place(spark):
+    passage = _made_up("p", 60)
+    many = [*passage[20:26], *_made_up("a", 200), *passage, *_made_up("b", 200), *passage]
+    found = _found(spark, [" ".join(many), " ".join([*_made_up("c", 9), *passage])])
+    for place in (206, 466):
+        assert any(d == 0 and start <= place and end >= place + 60 for d, start, end, _ in found)
+
+
 def test_language_model_is_normalised_and_learns(docs, spark):
     random = np.random.default_rng(3)
     pairs = [f"{a} {a}x" for a in "pqrstuvw"]  # each word foretells the next
