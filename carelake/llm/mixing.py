@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from carelake.llm.prefix import with_total_before
 from carelake.llm.storage import stored
-from carelake.llm.text import words
+from carelake.llm.text import once, words
 
 BLOCK_WORDS = 1024
 SEED = 7
 # Parts into which each source's shuffled documents, and the slots, are dealt.
 PARTS = 4096
+# Between a word and the white space after it.
+WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
 def source_targets(sources: DataFrame, ratio: float, most: float = 2.0) -> DataFrame:
@@ -82,7 +84,7 @@ def _pieces(sizes: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def schedule(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    """(slot, epoch, doc_id, low, high): the mix in order, as words low to high of documents.
+    """(slot, at, doc_id, low, high): the mix by slot and place, as words low to high of documents.
 
     `sizes` has a row for each document: doc_id, source_no, size; `sources` a row for each
     source: source_no, source_size, target. The words that a source gives differ from its
@@ -94,7 +96,7 @@ def schedule(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     turns = turns.select("slot", "source_no", "source_size", "wanted", F.floor(F.col("turn") / F.col("blocks")).alias("epoch"), (F.col("turn") % F.col("blocks")).alias("block"))
     left = F.col("wanted") - F.col("epoch") * F.col("source_size") - F.col("at")
     high = F.least(F.col("high"), F.col("low") + left)
-    return turns.join(pieces, ["source_no", "block"]).select("slot", "epoch", "doc_id", "low", high.alias("high")).where("high > low")
+    return turns.join(pieces, ["source_no", "block"]).select("slot", "at", "doc_id", "low", high.alias("high")).where("high > low")
 
 
 def measured(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -113,6 +115,13 @@ def cycled(weights: tuple[float, ...]) -> Column:
     return F.get(F.array(*[F.lit(float(w)) for w in weights]), (F.col("source_no") - 1) % len(weights))
 
 
+def _planned(docs: DataFrame, weights: tuple[float, ...], ratio: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sizes of the documents, the sources with their targets, and the schedule."""
+    sizes, sources = measured(docs)
+    sources = stored(source_targets(sources.withColumn("weight", cycled(weights)), ratio))
+    return sizes, sources, schedule(sizes, sources)
+
+
 def taken_words(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ratio: float = 1.5) -> DataFrame:
     """What the mix takes of each document: doc_id, size, source_size, target, taken.
 
@@ -120,26 +129,34 @@ def taken_words(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ratio:
     twice, repeats are counted in `taken`. Document ids are unique; documents without an
     id aren't taken.
     """
-    sizes, sources = measured(docs)
-    sources = stored(source_targets(sources.withColumn("weight", cycled(weights)), ratio))
-    taken = schedule(sizes, sources).groupBy("doc_id").agg(F.sum(F.col("high") - F.col("low")).alias("taken"))
+    sizes, sources, planned = _planned(docs, weights, ratio)
+    taken = planned.groupBy("doc_id").agg(F.sum(F.col("high") - F.col("low")).alias("taken"))
     return sizes.join(sources, "source_no").join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ratio: float = 1.5) -> DataFrame:
-    """The documents of the mix, with their own columns.
+    """The mix in order, as documents and parts of documents with the documents' own columns.
 
-    A document that is taken twice is there twice. The one document of a source at which
-    its target is reached is cut after its last taken word; its words are then joined by
-    single spaces.
+    Rows follow the schedule, so every stretch of them has the sources in nearly their
+    shares, and a document that is taken twice comes again only after the rest of its
+    source. Documents are cut where a block ends; their parts, laid end to end, are the
+    text as it was.
     """
-    taken = taken_words(docs, weights, ratio).where("taken > 0").select("doc_id", "size", "taken")
+    sizes, _, planned = _planned(docs, weights, ratio)
+    parts = planned.groupBy("doc_id").agg(F.collect_list(F.struct("slot", "at", "low", "high")).alias("parts"))
     own = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    times = F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))
-    each = own.join(taken, "doc_id").select("document", "size", "taken", F.explode(times).alias("epoch"))
-    left = (F.col("taken") - F.col("epoch") * F.col("size")).cast("int")
-    text = F.col("document.text")
-    cut = F.when(left >= F.col("size"), text).otherwise(F.array_join(F.slice(words(text), F.lit(1), left), " "))
-    return each.select(F.col("document").withField("text", cut).alias("document")).select("document.*")
+    each = own.join(parts.join(sizes.select("doc_id", "size"), "doc_id"), "doc_id")
+    # Each word with the gap before it; a gap at the end of the text is an element of its own.
+    pieces = F.split(F.col("document.text"), WORD_END)
+
+    def cut(words: Column) -> Column:
+        def text(part: Column) -> Column:
+            end = F.when(part["high"] == F.col("size"), F.size(words)).otherwise(part["high"])
+            return F.array_join(F.slice(words, (part["low"] + 1).cast("int"), (end - part["low"]).cast("int")), "")
+
+        return F.transform("parts", lambda part: F.struct(part["slot"].alias("slot"), part["at"].alias("at"), text(part).alias("text")))
+
+    rows = each.select(F.col("document").withField("text", F.lit(None).cast("string")).alias("document"), F.explode(once(pieces, cut)).alias("part"))
+    return rows.orderBy("part.slot", "part.at").select(F.col("document").withField("text", F.col("part.text")).alias("document")).select("document.*")

@@ -91,6 +91,20 @@ def test_mix_reaches_its_targets(docs):
     assert sum(len(expected.WORD.findall(r.text)) for r in mixed.collect()) == sum(r.taken for r in rows)
 
 
+def test_mix_is_interleaved(spark):
+    # Made-up documents: source "a" is small and taken twice.
+    rows = [(i, f" {i}:0\n\n" + "  ".join(f"{i}:{k}" for k in range(1, 700)), "a" if i < 20 else "b") for i in range(120)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4), (5, 2), 1.0).collect()
+    sources = [r.source for r in mixed for _ in r.text.split()]
+    share, step = sources.count("a") / len(sources), 16 * mixing.BLOCK_WORDS
+    assert sources.count("a") == 2 * 20 * 700
+    for at in range(0, len(sources) - step, step):
+        assert abs(sources[at : at + step].count("a") / step - share) < 0.13
+    parts = [r for r in mixed if r.doc_id == 3]
+    half = [r.text for r in parts[: len(parts) // 2]]
+    assert sorted("".join(half)) == sorted(rows[3][1]) and all(x in rows[3][1] for x in half)
+
+
 def test_packing_loses_nothing(docs):
     encoder = packing.Encoder({bytes([i]): i for i in range(256)})
     assert encoder.encode("a b  c") == np.array([*b"a b  c", 256], "<u2").tobytes()
