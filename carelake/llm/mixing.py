@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.llm.ids import one_row_each
 from carelake.llm.prefix import with_total_before
 from carelake.llm.storage import stored
 from carelake.llm.text import once, words
@@ -126,9 +127,10 @@ def taken_words(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ratio:
     """What the mix takes of each document: doc_id, size, source_size, target, taken.
 
     Null and empty texts have no words and are never taken. A document is taken at most
-    twice, repeats are counted in `taken`. Document ids are unique; documents without an
-    id aren't taken.
+    twice, repeats are counted in `taken`. Of rows with the same doc_id, the one with the
+    least text counts; documents without an id aren't taken.
     """
+    docs = one_row_each(docs)
     sizes, sources, planned = _planned(docs, weights, ratio)
     taken = planned.groupBy("doc_id").agg(F.sum(F.col("high") - F.col("low")).alias("taken"))
     return sizes.join(sources, "source_no").join(taken, "doc_id", "left").select(
@@ -142,8 +144,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ratio: float =
     Rows follow the schedule, so every stretch of them has the sources in nearly their
     shares, and a document that is taken twice comes again only after the rest of its
     source. Documents are cut where a block ends; their parts, laid end to end, are the
-    text as it was.
+    text as it was. Of rows with the same doc_id, the one with the least text counts.
     """
+    docs = one_row_each(docs)
     sizes, _, planned = _planned(docs, weights, ratio)
     parts = planned.groupBy("doc_id").agg(F.collect_list(F.struct("slot", "at", "low", "high")).alias("parts"))
     own = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.graph import components
+from carelake.llm.ids import one_row_each
 from carelake.llm.storage import stored
 
 SHINGLE_WORDS = 3
@@ -137,6 +138,10 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, most: int = MAX
 
 
 def keep_one_each(docs: DataFrame, width: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id; documents without an id stay."""
+    """One document of each group of near duplicates, the one with the smallest doc_id; documents without an id stay.
+
+    Of rows with the same doc_id, the one with the least text counts.
+    """
+    docs = one_row_each(docs)
     others = near_duplicates(docs, width, most).where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti")

@@ -105,6 +105,15 @@ def test_mix_is_interleaved(spark):
     assert sorted("".join(half)) == sorted(rows[3][1]) and all(x in rows[3][1] for x in half)
 
 
+def test_repeated_ids_count_once(spark):
+    rows = [(1, "one two three four", "a"), (1, "one two three four", "a"), (2, "other words are here", "a"), (2, "one two three four", "a"), (None, "no id", "a")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(str(r.doc_id) for r in simhash.keep_one_each(table).collect()) == ["1", "None"]
+    unique = spark.createDataFrame([rows[0], rows[3]], table.schema)
+    assert sorted(mixing.mix(table.where("doc_id is not null")).collect()) == sorted(mixing.mix(unique).collect())
+    assert mixing.taken_words(table.where("doc_id is not null")).count() == 2
+
+
 def test_packing_loses_nothing(docs):
     encoder = packing.Encoder({bytes([i]): i for i in range(256)})
     assert encoder.encode("a b  c") == np.array([*b"a b  c", 256], "<u2").tobytes()
