@@ -34,8 +34,9 @@ def unescape(text: Column) -> Column:
 
 def _turns(conversations: DataFrame) -> DataFrame:
     """Numbered turns with their size and the sum of sizes before them; a system turn at the start has size 0 and is noted as `system`."""
+    # A null id matches nothing in a join; a struct that holds it does.
     clean = conversations.select(
-        "conv_id", F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+        F.struct(F.col("conv_id").alias("id")).alias("conv_id"), F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
     sized = clean.withColumn("part", F.floor(F.col("turn") / PART_TURNS)).withColumn("one", F.lit(1)).withColumn("tokens", F.size(words(F.col("text"))) + 1)
     order = [F.col("turn"), F.col("role"), F.col("text")]
@@ -54,7 +55,7 @@ def windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTO
     longer turn is a span of its own. Tokens are words, plus one for each turn.
 
     Turns go by `turn`, equal ones by role and text, null turns first. Null roles and texts
-    are empty. Repeated rows are turns of their own. An empty table gives no windows.
+    are empty. Turns without a conv_id are one conversation. Repeated rows are turns of their own. An empty table gives no windows.
     """
     turns = _turns(conversations)
     end = F.col("begin") + F.greatest(F.col("tokens"), F.lit(1)) - 1
@@ -74,7 +75,7 @@ def windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTO
         .unionByName(system.select("conv_id", "window", *content, F.lit(False).alias("new")))
     )
     held = parts.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list(F.struct(*content, "new"))).alias("turns"))
-    return held.select("conv_id", "window", once(F.transform("turns", _format), _window).alias("w")).select("conv_id", "window", "w.*")
+    return held.select("conv_id", "window", once(F.transform("turns", _format), _window).alias("w")).select(F.col("conv_id.id").alias("conv_id"), "window", "w.*")
 
 
 def _format(turn: Column) -> Column:

@@ -205,6 +205,20 @@ def test_chat_windows_give_everything_back(spark):
     assert len(made) > 1 and all(w.turns[0].role == "system" for w in made)
 
 
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_chat_keeps_turns_without_a_conversation(spark, broadcast):
+    # Made-up turns.
+    rows = [(c, i, "assistant" if i % 2 else "user", "word " * 30) for c in (None, 1) for i in range(6)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        made = chat.windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 70, 40).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    own = {c: sorted((r.window, r.text, r.n_repeated) for r in made if r.conv_id == c) for c in (None, 1)}
+    assert own[None] == own[1] and len(own[1]) > 1
+
+
 def test_archive_records(spark):
     page = "<html lang=en><head><title>A &amp; B</title></head><body><p>One<br>two</p><script>x</script><a href='/c'>c</a></body></html>"
     columns = "record_id string, target_uri string, warc_date string, status int, headers map<string,string>, body string, payload_digest string"
