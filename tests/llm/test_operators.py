@@ -100,6 +100,8 @@ def test_mix_is_interleaved(spark):
     assert sources.count("a") == 2 * 20 * 700
     for at in range(0, len(sources) - step, step):
         assert abs(sources[at : at + step].count("a") / step - share) < 0.13
+    places = [i for i, r in enumerate(mixed) if r.doc_id == 3]
+    assert places[-1] - places[0] > len(mixed) / 4  # the repeat comes after the rest of its source
     parts = [r for r in mixed if r.doc_id == 3]
     half = [r.text for r in parts[: len(parts) // 2]]
     assert sorted("".join(half)) == sorted(rows[3][1]) and all(x in rows[3][1] for x in half)
