@@ -7,16 +7,21 @@ texts or spans report them as counts and digests, which two runs can be compared
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import chat, decontamination, language_model, mixing, packing, passages, personal_data, quality, simhash, warc
+from carelake.llm import chat, decontamination, embeddings, fill_middle, language_model, mixing, packing, passages, personal_data, prefix_trie, quality, simhash, warc
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 # Kinds of personal data that are reported by number.
 COUNTED = ("email", "ip", "card", "phone")
+# Conversation ids that agree but for so many bits stand in one row while the members of a node are digested.
+ID_BITS = 14
 
 
 def ranks_file() -> str:
@@ -113,3 +118,54 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def archive_derivatives(responses: DataFrame) -> DataFrame:
     """Metadata and plain-text records of web-archive responses."""
     return warc.derive(responses)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts, form and digest of every document as a fill-in-the-middle text, and the digest of what is restored from it."""
+    made = fill_middle.fill_in_middle(_documents(spark, folder))
+    back = fill_middle.restore(F.col("text"), F.col("form"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")
+    )
+
+
+def _listed_ids(ends: DataFrame) -> DataFrame:
+    """(name, ends_sha256): the digest of the ascending, comma-joined ids that end at a node.
+
+    Ids are joined in ranges first, then the hash reads a node's ranges one after another,
+    so no row or task holds all ids of a node.
+    """
+    ranges = ends.groupBy("name", F.shiftright("conv_id", ID_BITS).alias("range")).agg(F.sort_array(F.collect_list("conv_id")).alias("ids"))
+    texts = ranges.select("name", "range", F.array_join("ids", ",").alias("ids"))
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        name, state = None, hashlib.sha256()
+        for batch in batches:
+            done = []
+            for own, ids in zip(batch["name"], batch["ids"], strict=True):
+                if own == name:
+                    state.update(b",")
+                else:
+                    if name is not None:
+                        done.append((name, state.hexdigest()))
+                    name, state = own, hashlib.sha256()
+                state.update(ids.encode())
+            yield pd.DataFrame(done, columns=["name", "ends_sha256"])
+        if name is not None:
+            yield pd.DataFrame([(name, state.hexdigest())], columns=["name", "ends_sha256"])
+
+    return texts.repartition("name").sortWithinPartitions("name", "range").mapInPandas(digest, "name string, ends_sha256 string")
+
+
+def shared_openings(conversations: DataFrame) -> DataFrame:
+    """A row for each node of the conversations' prefix trie, with a digest of the ids that end there."""
+    nodes, ends = prefix_trie.prefix_trie(conversations)
+    return nodes.join(_listed_ids(ends), "name", "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of links, group and whether it is the group's first for every embedding."""
+    return embeddings.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))

@@ -89,7 +89,7 @@ def _spanning(prints: np.ndarray, most: int) -> Iterable[tuple[int, int]]:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             one = reached.pop()
-            near = np.bitwise_count(rest ^ one) <= most
+            near = np.bitwise_count((rest ^ one).view(np.uint64)) <= most  # signed numbers are counted by their absolute value
             if near.any():
                 found = rest[near]
                 yield from ((one, x) for x in found)
@@ -106,7 +106,8 @@ def near_links(prints: DataFrame, most: int = MAX_BITS) -> DataFrame:
     entry = F.concat(_ball(_half(F.col("print"), 0), 32, 0), _ball(_half(F.col("print"), 1), 32, 1))
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Fingerprints are small and their keys many: few input bytes must not mean few tasks.
-    distinct = prints.select("print").distinct().repartition(tasks, "print")
+    # An expression of its own, as Spark drops a repartition by what the rows are grouped by.
+    distinct = prints.select("print").distinct().repartition(tasks, F.xxhash64("print"))
     entries = distinct.select("print", F.explode(entry).alias("key"))
     crowded = stored(entries.groupBy("key").count().where(F.col("count") > KEY_ENTRIES).select("key"))
     within = entries.join(crowded, "key", "left_semi").select("print", "key", F.explode(_quarters(F.col("key"), F.col("print"))).alias("part"))

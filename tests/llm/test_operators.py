@@ -77,6 +77,13 @@ def test_near_links_connect_crowded_keys(spark, monkeypatch):
     assert len({root[p] for p in root}) == len(set(groups.values()))
 
 
+def test_links_by_the_highest_bit(spark):
+    prints = [5, 5 - 2**63, 4 - 2**63, 1 << 40]
+    links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "print long")).collect()
+    assert {x for link in links for x in link} == {5, 5 - 2**63, 4 - 2**63}
+    assert len(links) >= 2
+
+
 def test_mix_reaches_its_targets(docs):
     rows = mixing.taken_words(docs).collect()
     sizes = [sum(r.size for r in rows if r.doc_id % 3 == k) for k in range(3)]
