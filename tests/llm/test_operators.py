@@ -78,7 +78,7 @@ def test_near_links_connect_crowded_keys(spark, monkeypatch):
 
 
 def test_links_by_the_highest_bit(spark):
-    prints = [5, 5 - 2**63, 4 - 2**63, 1 << 40]
+    prints = [5, 5 - 2**63, 4 - 2**63, 0x5555555555]
     links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "print long")).collect()
     assert {x for link in links for x in link} == {5, 5 - 2**63, 4 - 2**63}
     assert len(links) >= 2
