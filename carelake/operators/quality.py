@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake import schemas
@@ -192,32 +192,32 @@ def _rule_entries(name: str) -> list[tuple[str, str, str, object]]:
     return entries
 
 
+def rule_counts(name: str) -> list[Column]:
+    """Aggregates that count the rows of a table which break each rule on single rows."""
+    return [F.count_if(cond).cast("bigint").alias(f"v{i}") for i, (_, _, _, cond) in enumerate(_rule_entries(name))]
+
+
+def named_counts(name: str, counts: dict[str, int]) -> list[tuple[str, str, str, str, int]]:
+    """(check, table, column, rule, violations) from the values of rule_counts()."""
+    return [(check, name, column, rule, counts[f"v{i}"]) for i, (check, column, rule, _) in enumerate(_rule_entries(name))]
+
+
 def _all_rules_of(name: str, df: DataFrame) -> DataFrame:
     """Every per-row rule and the key uniqueness of one table in a single aggregate."""
     key = schemas.PRIMARY_KEYS[name]
-    entries = _rule_entries(name)
-    aggs = [F.count_if(cond).cast("bigint").alias(f"v{i}") for i, (_, _, _, cond) in enumerate(entries)]
-    aggs.append((F.count(F.col(key)) - F.count_distinct(F.col(key))).cast("bigint").alias("dups"))
+    dups = (F.count(F.col(key)) - F.count_distinct(F.col(key))).cast("bigint").alias("dups")
+    rules = [(check, column, rule, f"v{i}") for i, (check, column, rule, _) in enumerate(_rule_entries(name))]
     structs = [
         F.struct(
             F.lit(check).alias("check"),
             F.lit(name).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.lit(rule).alias("rule"),
-            F.col(f"v{i}").alias("violations"),
+            F.col(count).alias("violations"),
         )
-        for i, (check, column, rule, _) in enumerate(entries)
+        for check, column, rule, count in [*rules, ("check_primary_keys", key, "unique", "dups")]
     ]
-    structs.append(
-        F.struct(
-            F.lit("check_primary_keys").alias("check"),
-            F.lit(name).alias("table_name"),
-            F.lit(key).alias("column_name"),
-            F.lit("unique").alias("rule"),
-            F.col("dups").alias("violations"),
-        )
-    )
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    return df.agg(*rule_counts(name), dups).select(F.inline(F.array(*structs)))
 
 
 def validate_warehouse(tables: dict[str, DataFrame]) -> DataFrame:

@@ -387,6 +387,14 @@ def deploy_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return deploy.deploy_warehouse(_wh(spark, folder), run_folder(spark, "tables"))
 
 
+def publish_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole warehouse as a new version that all names change over to at once."""
+    from carelake.plans import snapshots
+    from carelake.session import run_folder
+
+    return snapshots.publish_snapshot(_wh(spark, folder), run_folder(spark, "tables"))
+
+
 def run_etl(spark: SparkSession, folder: str) -> DataFrame:
     """The full-refresh load of the warehouse."""
     from carelake.plans import etl
