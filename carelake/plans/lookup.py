@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.sources import curve
 from carelake.sources.layout import read_partitioned
 
 
@@ -27,3 +28,17 @@ def lookup_facts(spark: SparkSession, root: str, first_day: date, last_day: date
     claims = between("fact_claims", "claim_id", "claim_date", "claim_type", claim_type, "claim_amount")
     stays = between("fact_encounters", "encounter_id", "admit_date", "department", department, "cost_per_encounter")
     return claims.unionByName(stays)
+
+
+def lookup_patient(spark: SparkSession, root: str, patient_id: str, first_day: date, last_day: date, claim_type: str) -> DataFrame:
+    """A patient's claims of a type, and stays in any department, between two days, both included.
+
+    `root` holds the fact tables along the curve, so a patient with very many records is
+    read in part only.
+    """
+    def found(table: str, category: str | None, amount: str) -> DataFrame:
+        day, _, key = curve.COLUMNS[table]
+        rows = curve.find(spark, table, f"{root}/{table}", patient_id, (first_day, last_day), category)
+        return rows.select(F.lit(table).alias("table_name"), F.col(key).alias("record_id"), F.col(day).alias("service_date"), F.col(amount).alias("amount"))
+
+    return found("fact_claims", claim_type, "claim_amount").unionByName(found("fact_encounters", None, "cost_per_encounter"))

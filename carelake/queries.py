@@ -364,6 +364,18 @@ def lookup_facts(spark: SparkSession, folder: str) -> DataFrame:
     return lookup.lookup_facts(spark, root, date(2023, 3, 6), date(2023, 3, 12), "ER", "Cardiology")
 
 
+def lookup_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """One patient's outpatient claims and stays of a quarter, looked up in facts stored along a curve."""
+    from carelake.plans import lookup
+    from carelake.session import run_folder
+    from carelake.sources import curve
+
+    root, wh = run_folder(spark, "curve"), _wh(spark, folder)
+    for name, raw in (("fact_claims", wh.claims_raw), ("fact_encounters", wh.encounters_raw)):
+        curve.write_by_curve(getattr(wh, name), name, f"{root}/{name}", raw.count())
+    return lookup.lookup_patient(spark, root, "P000000001", date(2023, 4, 1), date(2023, 6, 30), "Outpatient")
+
+
 def clean_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The base tables stored with standard category texts, and every text found with its standard."""
     from carelake.plans import clean
@@ -462,6 +474,15 @@ def readmission_by_payer_month(spark: SparkSession, folder: str) -> DataFrame:
     return trends.readmission_by_payer_month(wh.fact_encounters, wh.dim_patients)
 
 
+def rolling_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly, quarterly and yearly rolling figures per payer type, from stored monthly summaries."""
+    from carelake.operators import rolling
+    from carelake.session import run_folder
+
+    wh = _wh(spark, folder)
+    return rolling.rolling_kpis(rolling.store_summaries(wh.fact_encounters, wh.dim_patients, run_folder(spark, "monthly-summaries")))
+
+
 def claims_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of the days between service and receipt of claims."""
     return trends.claims_lag_profile(_wh(spark, folder).claims_raw)
