@@ -33,7 +33,11 @@ def unescape(text: Column) -> Column:
 
 
 def _turns(conversations: DataFrame) -> DataFrame:
-    """Numbered turns with their size and the sum of sizes before them; a system turn at the start has size 0 and is noted as `system`."""
+    """Numbered turns with their size and the sum of sizes before them.
+
+    A system turn at the start is noted as `system` and has size 0, as it isn't part of a
+    span; all turns after it know what it takes of their windows (`lead_tokens`).
+    """
     # A null id matches nothing in a join; a struct that holds it does.
     clean = conversations.select(
         F.struct(F.col("conv_id").alias("id")).alias("conv_id"), F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
@@ -42,8 +46,9 @@ def _turns(conversations: DataFrame) -> DataFrame:
     order = [F.col("turn"), F.col("role"), F.col("text")]
     numbered = with_total_before(sized, "conv_id", "part", order, "one", "number")
     lead = (F.col("number") == 0) & (F.col("role") == "system")
-    numbered = numbered.withColumn("system", lead).withColumn("tokens", F.when(lead, 0).otherwise(F.col("tokens")))
-    return with_total_before(numbered, "conv_id", "part", [F.col("number")], "tokens", "begin")
+    numbered = numbered.withColumn("system", lead).withColumn("led", F.when(lead, F.col("tokens")).otherwise(0)).withColumn("tokens", F.when(lead, 0).otherwise(F.col("tokens")))
+    placed = with_total_before(numbered, "conv_id", "part", [F.col("number")], "tokens", "begin")
+    return with_total_before(placed, "conv_id", "part", [F.col("number")], "led", "lead_tokens")
 
 
 def windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -51,22 +56,24 @@ def windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTO
 
     The first `n_repeated` turns of a window are context: the system turn, and turns before
     the span of at most `history` tokens. `loss` holds the (start, end) of each text to
-    learn, in code points of `text`, end exclusive. A span has at most `budget` tokens; a
-    longer turn is a span of its own. Tokens are words, plus one for each turn.
+    learn, in code points of `text`, end exclusive. Tokens are words, plus one for each
+    turn. A window has at most `budget` of them, unless one turn is longer than what the
+    system turn and `history` leave: it is a span of its own.
 
     Turns go by `turn`, equal ones by role and text, null turns first. Null roles and texts
     are empty. Turns without a conv_id are one conversation. Repeated rows are turns of their own. An empty table gives no windows.
     """
     turns = _turns(conversations)
+    room = F.greatest(budget - history - F.col("lead_tokens"), F.lit(1))
     end = F.col("begin") + F.greatest(F.col("tokens"), F.lit(1)) - 1
-    cell = F.floor(F.col("begin") / budget)
-    across = (F.floor(end / budget) > cell) & (F.col("begin") % budget > 0)  # such a turn stands alone
-    turns = stored(turns.withColumn("window", 2 * cell + across.cast("long")))
-    spans = turns.groupBy("conv_id", "window").agg(F.min("begin").alias("first"))
+    cell = F.floor(F.col("begin") / F.col("room"))
+    across = (F.floor(end / F.col("room")) > cell) & (F.col("begin") % F.col("room") > 0)  # such a turn stands alone
+    turns = stored(turns.withColumn("room", room).withColumn("window", 2 * cell + across.cast("long")))
+    spans = turns.groupBy("conv_id", "window").agg(F.min("begin").alias("first"), F.max("room").alias("room"))
     content = ["number", "role", "text"]
 
-    others = turns.where("not system").withColumn("cell", F.explode(F.sequence(F.floor(F.col("begin") / budget), F.floor((F.col("begin") + history) / budget))))
-    starts = spans.withColumn("cell", F.floor(F.col("first") / budget)).withColumnRenamed("window", "later")
+    others = turns.where("not system").withColumn("cell", F.explode(F.sequence(F.floor(F.col("begin") / F.col("room")), F.floor((F.col("begin") + history) / F.col("room")))))
+    starts = spans.select("conv_id", "first", F.floor(F.col("first") / F.col("room")).alias("cell"), F.col("window").alias("later"))
     past = others.join(starts, ["conv_id", "cell"]).where((F.col("later") > F.col("window")) & (F.col("first") - F.col("begin") <= history))
     system = turns.where("system").drop("window").join(spans.where("window > 0"), "conv_id")
     parts = (

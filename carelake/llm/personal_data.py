@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.text import once, running_sums
+from carelake.llm.text import blocks, once, part_of, running_max, running_sums
 
 # Characters on either side of a span in which context words count.
 NEARBY = 40
@@ -51,6 +51,12 @@ KINDS = (
         "social_security", "[0-9]{3}-[0-9]{2}-[0-9]{4}", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
         0.3, 0.4, "ssn|social security|taxpayer",
     ),
+    Kind("access_key", "A[KS]IA", r"(?<![A-Za-z0-9])A[KS]IA[0-9A-Z]{16}(?![A-Za-z0-9])", 0.9, 0.1, "key|aws|access"),
+    Kind(
+        "secret", r"(?i)(?:password|passwd|token|secret|api[_-]?key)[\x20\"']{0,2}[=:]",
+        r"(?<=(?i:password|passwd|token|secret|api[_-]?key)[\x20\"']{0,2}[=:][\x20\"']{0,2})(?<![A-Za-z0-9+/_.~-])[A-Za-z0-9+/_.~-]{8,}+",
+        0.7, 0.3, "login|user|auth",
+    ),
 )
 
 
@@ -89,16 +95,23 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
             (F.get(ends, i) - F.length(x)).alias("start"), F.lit(rank).alias("rank"), F.get(ends, i).alias("end"), F.lit(kind.name).alias("kind"), x.alias("found"),
         )))
 
-    def scored(x: Column) -> Column:
+    def scored(x: Column, parts: Column) -> Column:
         left = F.greatest(x["start"] - NEARBY, F.lit(0))
-        around = F.concat(F.substr(text, left + 1, x["start"] - left), F.lit(" "), F.substr(text, x["end"] + 1, F.lit(NEARBY)))
+        around = F.concat(part_of(parts, left, x["start"]), F.lit(" "), part_of(parts, x["end"], x["end"] + NEARBY))
         near = F.lower(around).rlike(rf"\b(?:{kind.context})")
         return x.withField("score", F.lit(kind.score) + F.when(near, kind.boost).otherwise(0.0))
 
+    def likely(kept: Column) -> Column:
+        rated = once(blocks(text), lambda parts: F.transform(kept, lambda x: scored(x, parts)))
+        return F.when(F.size(kept) > 0, F.filter(rated, lambda x: x["score"] >= THRESHOLD)).otherwise(F.array())
+
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     kept = F.filter(once(found, placed), lambda x: _confirmed(kind.name, x["found"]))
-    likely = F.filter(F.transform(kept, scored), lambda x: x["score"] >= THRESHOLD)
-    return F.when(text.rlike(kind.hint), likely).otherwise(F.array())
+    return F.when(text.rlike(kind.hint), once(kept, likely)).otherwise(F.array())
+
+
+def _all_spans(text: Column) -> Column:
+    return F.sort_array(F.concat(*[_spans(text, kind, rank) for rank, kind in enumerate(KINDS)]))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -109,26 +122,27 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     kinds may. Null and empty texts have none. An existing column `personal_data` is
     replaced.
     """
-    content = F.coalesce(F.col(text), F.lit(""))
-    spans = [_spans(content, kind, rank) for rank, kind in enumerate(KINDS)]
-    return docs.withColumn("personal_data", F.sort_array(F.concat(*spans)))
+    return docs.withColumn("personal_data", _all_spans(F.coalesce(F.col(text), F.lit(""))))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents with every span of personal data replaced by its kind in brackets.
 
-    Where spans overlap, the one that starts first names the replacement.
+    Where spans overlap, the one that starts first names the replacement. Other columns
+    stay as they are.
     """
-    def cut(spans: Column, content: Column) -> Column:
-        start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    content = F.col(text)
+
+    def cut(spans: Column, parts: Column, ends: Column) -> Column:
+        def piece(x: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            return F.when(x["start"] >= done, F.concat(part_of(parts, done, x["start"]), F.lit("["), x["kind"], F.lit("]"))).otherwise("")
 
-        def step(a: Column, x: Column) -> Column:
-            gap = F.substr(content, a["at"] + 1, F.greatest(x["start"] - a["at"], F.lit(0)))
-            mark = F.when(x["start"] >= a["at"], F.concat(F.lit("["), x["kind"], F.lit("]"))).otherwise("")
-            return F.struct(F.greatest(a["at"], x["end"]).alias("at"), F.concat(a["out"], gap, mark).alias("out"))
+        rest = part_of(parts, F.element_at(ends, -1), F.length(content))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-        return F.aggregate(spans, start, step, lambda a: F.concat(a["out"], F.substr(content, a["at"] + 1)))
+    def clean(spans: Column) -> Column:
+        ends = running_max(F.transform(spans, lambda x: x["end"]))
+        return F.when(F.size(spans) > 0, once(blocks(content), lambda parts: once(ends, lambda e: cut(spans, parts, e)))).otherwise(content)
 
-    found = find_personal_data(docs, text)
-    clean = F.when(F.size("personal_data") > 0, cut(F.col("personal_data"), F.col(text))).otherwise(F.col(text))
-    return found.withColumn(text, clean).select(*[f"`{c}`" for c in docs.columns])
+    return docs.withColumn(text, once(_all_spans(F.coalesce(content, F.lit(""))), clean))

@@ -214,6 +214,23 @@ def test_chat_windows_give_everything_back(spark):
     assert len(made) > 1 and all(w.turns[0].role == "system" for w in made)
 
 
+def test_chat_windows_fit_the_budget(spark):
+    random = np.random.default_rng(6)
+    # Made-up turns of 1 to 39 words, and one that is too long for any window.
+    rows = [(c, t, "system" if t == 0 and c % 3 else ("user", "assistant")[t % 2], "word " * int(random.integers(1, 40))) for c in range(9) for t in range(40)]
+    rows.append((4, 99, "user", "word " * 300))
+    made = chat.windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 120, 30)
+    sizes = []
+    for r in made.withColumn("turns", chat.read_turns(F.col("text"))).collect():
+        tokens = [len(t.text.split()) + 1 for t in r.turns]
+        sizes.append(sum(tokens))
+        assert sum(tokens) <= 120 or tokens[r.n_repeated :] == [301]
+        assert sum(t for t, turn in zip(tokens[: r.n_repeated], r.turns, strict=False) if turn.role != "system") <= 30
+    assert np.mean(sizes) > 60
+    none = made.where("false").drop("turns")
+    assert chat.windows(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).collect() == none.collect() == []
+
+
 @pytest.mark.parametrize("broadcast", ["-1", "10m"])
 def test_chat_keeps_turns_without_a_conversation(spark, broadcast):
     # Made-up turns.
