@@ -178,6 +178,25 @@ def test_shared_passages_with_spread_changes(spark, every):
     assert {d for d, start, end, _ in found if end - start >= 115} == {0, 1}
 
 
+@pytest.mark.parametrize("phrases", [40, 2000])
+def test_recall_in_stock_phrases(spark, phrases):
+    random = np.random.default_rng(phrases)
+    stock = [_made_up(f"s{k}x", 8) for k in range(phrases)]
+
+    def text(n):
+        return [w for k in random.integers(0, phrases, n) for w in stock[k]]
+
+    texts = []
+    for i in range(200):  # documents i and i + 200 share 70 words, with every sixth changed in one of them
+        passage = text(9)[:70]
+        changed = [f"new{i}x{j}" if j % 6 == 5 else w for j, w in enumerate(passage)]
+        texts.append((i, [*text(20), *passage, *text(20)]))
+        texts.append((i + 200, [*text(15), *changed, *text(25)]))
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string").repartition(4)
+    found = {(r.doc_id, r.other_id) for r in passages.shared_passages(table).collect() if r.start < 190 and r.end > 160}
+    assert sum((i, i + 200) in found or (i + 200, i) in found for i in range(200)) >= 180
+
+
 def test_shared_passages_at_every_place(spark):
     passage = _made_up("p", 60)
     many = [*passage[20:26], *_made_up("a", 200), *passage, *_made_up("b", 200), *passage]
