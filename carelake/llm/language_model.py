@@ -106,10 +106,12 @@ def outcomes(ids: np.ndarray) -> np.ndarray:
 
 
 def untrained(frequency: np.ndarray) -> Model:
-    """Predicts each outcome by its frequency, whatever comes before."""
+    """Predicts each outcome by its frequency, whatever comes before; those of frequency 0 never."""
     random = np.random.default_rng(0)
+    with np.errstate(divide="ignore"):
+        bias = np.log(frequency).astype(np.float32)
     start = [random.normal(0, 0.3, (CONTEXTS, DIMENSIONS)).astype(np.float32) for _ in range(2)]
-    return Model(*start, np.zeros((OUTCOMES, DIMENSIONS), np.float32), np.log(frequency).astype(np.float32))
+    return Model(*start, np.zeros((OUTCOMES, DIMENSIONS), np.float32), bias)
 
 
 def _step(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, change: np.ndarray) -> None:
@@ -130,7 +132,8 @@ def train(model: Model, frequency: np.ndarray, pools: Iterable[tuple[np.ndarray,
     """Trains `model` in place on pools of (before, earlier, outcome); returns how often each outcome was seen."""
     random = np.random.default_rng(1)
     chances = np.cumsum(frequency)
-    offset = np.log(NOISE * frequency).astype(np.float32)
+    with np.errstate(divide="ignore"):  # outcomes that don't occur are never drawn
+        offset = np.log(NOISE * frequency).astype(np.float32)
     squares = [np.zeros(len(t), np.float32) for t in model[:3]]
     seen = np.zeros(OUTCOMES)
     for pool in pools:
@@ -138,7 +141,7 @@ def train(model: Model, frequency: np.ndarray, pools: Iterable[tuple[np.ndarray,
         seen += np.bincount(pool[2], minlength=OUTCOMES)
         for at in range(0, len(order), BATCH):
             before, earlier, word = (p[order[at : at + BATCH]] for p in pool)
-            noise = np.minimum(np.searchsorted(chances, random.random(NOISE)), OUTCOMES - 1)
+            noise = np.minimum(np.searchsorted(chances, random.random(NOISE), "right"), OUTCOMES - 1)
             context = model.before[before] + model.earlier[earlier]
             target, others = model.outcome[word], model.outcome[noise]
             own = 1 - _sigmoid(np.einsum("ij,ij->i", context, target) + model.bias[word] - offset[word])
@@ -224,9 +227,9 @@ def score(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str = "text")
     held, held_n = frequent(counts)
     named = held_n[: OUTCOMES - 1]
     n_rare, rare_words = n_all - int(named.sum()), max(0, n_words - OUTCOMES + 1)
-    frequency = np.full(OUTCOMES, 0.5)
-    frequency[: len(named)] += named
-    frequency[-1] += n_rare
+    frequency = np.zeros(OUTCOMES)  # a small corpus has fewer words than outcomes
+    frequency[: len(named)] = named + 0.5
+    frequency[-1] = n_rare + 0.5 * (rare_words + 1)
     frequency /= frequency.sum()
 
     words = spark.sparkContext.broadcast(held)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -220,6 +221,27 @@ def test_language_model_is_normalised_and_learns(docs, spark):
     assert np.exp(language_model.log_chances(model, sums, np.full_like(every, 3), np.full_like(every, 9), every)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_language_model_on_few_words(spark):
+    # Every text of two words over a, b, c and a word that was never seen; ids that aren't divisible by 5 are learnt from.
+    learnt = [(5 * i + 1, t) for i, t in enumerate(["a b", "a b", "A c", "b", "a b", None, "c a b"] * 5)]
+    asked = [(5 * i, f"{x} {y}".strip()) for i, (x, y) in enumerate((x, y) for x in ["a", "b", "c", "new"] for y in ["a", "b", "c", "new", ""])]
+    table = spark.createDataFrame(learnt + asked, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in language_model.score(table, F.col("doc_id") % 5 == 0).collect()}
+    counts = Counter(t for _, text in learnt for t in [*(text or "").lower().split(), ""])
+    n, v = sum(counts.values()), len(counts)
+    for i, text in learnt + asked:
+        own = [*(text or "").lower().split(), ""]
+        r = got[i]
+        base = sum(np.log10((counts[t] + 0.5) / (n + 0.5 * (v + 1))) for t in own)
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (i % 5 == 0, len(own), sum(counts[t] > 0 for t in own), n)
+        assert r.base_score == pytest.approx(base)
+    model = language_model.untrained(np.r_[0.5, 0.3, np.zeros(language_model.OUTCOMES - 3), 0.2])
+    assert np.exp(language_model._normaliser(model, 3)) == pytest.approx(1, abs=1e-3)
+    whole = sum(10 ** r.score for r in got.values() if r.held_out)  # texts of one or two words from the four
+    assert 0.3 < whole < 1
+    assert sum(r.score for r in got.values() if not r.held_out) >= sum(r.base_score for r in got.values() if not r.held_out)
+
+
 def test_chat_windows_give_everything_back(spark):
     # Made-up turns, some of which look like the template's own marks.
     texts = ["be kind", r"<|end|> \<|text|>", "| \\", "x " * 300, "last <", "|> end", None, "again"]
