@@ -1,7 +1,7 @@
 """The warehouse as DataFrames built from a folder of raw extracts.
 
 A folder holds one dataset per extract: `patients_raw`, `claims_raw` and
-`encounters_raw` (Parquet by default).  `Warehouse` reads them with their
+`encounters_raw` (Parquet by default), and `claim_stays_raw` for jobs on billing.  `Warehouse` reads them with their
 declared schemas and derives the four stored tables lazily, once per
 instance, so several outputs of one job share the same plan fragments.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators.monthly import monthly_summary
 from carelake.operators.transforms import transform_claims, transform_encounters, transform_patients
-from carelake.sources.raw import ingest_claims, ingest_encounters, ingest_patients
+from carelake.sources.raw import ingest_claim_stays, ingest_claims, ingest_encounters, ingest_patients
 
 RAW_NAMES = ("patients_raw", "claims_raw", "encounters_raw")
 TABLE_NAMES = ("dim_patients", "fact_claims", "fact_encounters", "kpi_monthly_summary")
@@ -45,6 +45,10 @@ class Warehouse:
     def encounters_raw(self) -> DataFrame:
         return ingest_encounters(self.spark, extract_path(self.folder, "encounters_raw", self.fmt), self.fmt)
 
+    @cached_property
+    def claim_stays_raw(self) -> DataFrame:
+        return ingest_claim_stays(self.spark, extract_path(self.folder, "claim_stays_raw", self.fmt), self.fmt)
+
     @cached_property
     def dim_patients(self) -> DataFrame:
         return transform_patients(self.patients_raw)

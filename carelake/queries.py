@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import breakdowns, monthly, patients, percentile, transforms, trends, versions
+from carelake.operators import breakdowns, monthly, patients, percentile, stays, transforms, trends, versions
 from carelake.plans.warehouse import Warehouse
 
 
@@ -510,3 +510,17 @@ def patient_utilization(spark: SparkSession, folder: str) -> DataFrame:
 def readmission_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered readmission flags beside those derived from the patients' next admissions."""
     return patients.readmission_audit(_wh(spark, folder).fact_encounters)
+
+
+def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's stays joined to episodes of care."""
+    return stays.care_episodes(_wh(spark, folder).fact_encounters)
+
+
+def stay_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hospital stay with the claims billed for it, and its margin."""
+    from carelake.plans import billing
+    from carelake.session import run_folder
+
+    wh = _wh(spark, folder)
+    return billing.store_stay_costs(wh.claim_stays_raw, wh.fact_claims, wh.fact_encounters, run_folder(spark, "billed-stays"))

@@ -54,6 +54,14 @@ ENCOUNTERS_RAW = T.StructType(
     ]
 )
 
+CLAIM_STAYS_RAW = T.StructType(
+    [
+        T.StructField("claim_id", T.StringType()),
+        T.StructField("encounter_id", T.StringType()),
+        T.StructField("ingest_seq", T.LongType()),
+    ]
+)
+
 DIM_PATIENTS = T.StructType(
     [f for f in PATIENTS_RAW.fields if f.name != "ingest_seq"]
     + [

@@ -1,4 +1,4 @@
-"""Typed readers of the three raw extracts.
+"""Typed readers of the raw extracts.
 
 An extract is read with its declared schema, never an inferred one.  For a
 self-describing format (Parquet, ORC) the schema of every file is checked against
@@ -100,3 +100,8 @@ def ingest_claims(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def ingest_encounters(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw hospital encounter extract, rows unchanged."""
     return read_typed(spark, path, schemas.ENCOUNTERS_RAW, fmt)
+
+
+def ingest_claim_stays(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The billing system's links between claims and hospital stays, rows unchanged."""
+    return read_typed(spark, path, schemas.CLAIM_STAYS_RAW, fmt)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-RAW = ("patients_raw", "claims_raw", "encounters_raw")
+RAW = ("patients_raw", "claims_raw", "encounters_raw", "claim_stays_raw")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
