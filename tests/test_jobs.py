@@ -2,6 +2,7 @@
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from carelake import queries
 from carelake.operators import breakdowns, percentile
 from carelake.plans import etl, report
 from carelake.plans.warehouse import Warehouse
+from carelake.session import shared_dir
 from carelake.sources import csv
 from fixtures import rows, write_extracts
 
@@ -78,3 +80,13 @@ def test_publish_views_registers_names(spark, scratch):
     assert got["vw_high_cost_encounters"] == ("view", 1)
     assert got["dim_patients"] == ("table", 4)
     assert spark.sql("SELECT count(*) AS n FROM vw_readmission_by_dept").first().n == 2
+
+
+def test_load_leaves_no_staging_of_its_own(spark, scratch):
+    folder = write_extracts(spark, f"{scratch}/in")
+    staging = Path(shared_dir(spark).removeprefix("file:")) / "carelake" / "etl-staging"
+    before = set(staging.glob("*"))
+    assert etl.run_etl(spark, folder, None, f"{scratch}/out").count() == 4
+    assert set(staging.glob("*")) == before
+    etl.run_etl(spark, folder, None, f"{scratch}/out", staging=f"{scratch}/given")
+    assert (Path(scratch) / "given" / "fact_claims").exists()
