@@ -1,20 +1,22 @@
 """Scores of texts under a log-bilinear language model trained on the corpus itself.
 
-The score of a next word is the product of its vector and the sum of two vectors for the
-words before it, plus a bias. Noise-contrastive estimation trains the vectors without
+The score of a next word is the product of its vector and the vector of a word before it,
+plus a bias. The word right before and the one before that each give a prediction of their
+own, and the model mixes the two. Noise-contrastive estimation trains the vectors without
 normalising: the model learns to tell words of the corpus from words drawn by frequency.
-Each task trains on its share of the documents, and the results are averaged. The sums
-that turn scores into probabilities depend on the two words before alone, so they are
-computed once for every pair of them.
+Each task trains on its share of the documents, and the results are averaged. The sum that
+turns scores into probabilities depends on one word before alone, so batched matrix products
+compute it once for each word.
 
-The most frequent words are predicted by name. All others are one further outcome, whose
-probability they share by their counts in the whole corpus.
+The most frequent words have vectors, more of them in larger corpora. All others are one
+further outcome, whose probability they share by their counts in the whole corpus.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -28,25 +30,34 @@ from carelake.llm.storage import stored
 
 # Words whose counts every task holds; those of rarer words are joined.
 HELD_WORDS = 1 << 18
-OUTCOMES = 8192
-CONTEXTS = 512
+# Words with vectors for each square root of a corpus token, as far as tasks hold words: sums over
+# all pairs of them then take time in proportion to the corpus.
+GROWTH = 4
+# Tokens in the share of a task for each word with vectors, so that results stay smaller than the texts.
+SHARE = 100
 DIMENSIONS = 32
 NOISE = 32
+LOG_NOISE = np.float32(np.log(NOISE))
 BATCH = 4096
 POOL = 1 << 18
 RATE = 0.1
+# Spread of the outcomes' first vectors.
+SPREAD = 0.3
 COUNTER_WORDS = 1 << 19
+# Contexts whose sums are computed, and tokens that are scored, in one go.
+CONTEXT_BLOCK = 64
+TOKEN_BLOCK = 1 << 16
 # Stands for the end of a text in the table of words.
 END = ""
 
 
 class Model(NamedTuple):
-    """Vectors of the word before and the one before that, and vectors and biases of the outcomes."""
+    """Vectors of the words before (see `contexts`) and of the outcomes, and how much the nearer word counts."""
 
-    before: np.ndarray
-    earlier: np.ndarray
+    context: np.ndarray
     outcome: np.ndarray
     bias: np.ndarray
+    nearer: float
 
 
 class Ids(dict):
@@ -61,6 +72,12 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
+def _rows(counts: Counter[bytes]) -> Iterator[pd.DataFrame]:
+    """The counts as tables of bounded size; none for no counts, as an empty column would lack its type."""
+    for some in batched(counts.items(), TOKEN_BLOCK):
+        yield pd.DataFrame({"word": [w.decode() for w, _ in some], "n": [n for _, n in some]})
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) over all documents; END counts the documents."""
 
@@ -70,9 +87,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 counts.update(tokens(text))
                 if len(counts) >= COUNTER_WORDS:
-                    yield pd.DataFrame({"word": [w.decode() for w in counts], "n": list(counts.values())})
+                    yield from _rows(counts)
                     counts.clear()
-        yield pd.DataFrame({"word": [w.decode() for w in counts], "n": list(counts.values())})
+        yield from _rows(counts)
 
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -91,27 +108,32 @@ def frequent(counts: DataFrame) -> tuple[list[bytes], np.ndarray]:
     return [w.encode() for w in found["word"]], found["n"].to_numpy(np.int64)
 
 
-def contexts(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each token and the one before that: frequent ones by rank, then "another word" and "none"."""
-    seen = np.where((ids < 0) | (ids >= CONTEXTS - 2), CONTEXTS - 2, ids)
-    before, earlier = np.r_[CONTEXTS - 1, seen[:-1]], np.r_[CONTEXTS - 1, CONTEXTS - 1, seen[:-2]][: len(ids)]
-    before[starts] = earlier[starts] = CONTEXTS - 1
+def vocabulary_size(n_tokens: int, n_words: int) -> int:
+    """How many words have vectors in a corpus of so many tokens and distinct words."""
+    return min(int(GROWTH * n_tokens**0.5), n_words, HELD_WORDS)
+
+
+def contexts(ids: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the word before each token and of the one before that.
+
+    Each has `size` rows for words by rank, then "another word" and "none".
+    """
+    seen, none = outcomes(ids, size), size + 1
+    before, earlier = np.r_[none, seen[:-1]], np.r_[none, none, seen[:-2]][: len(ids)]
+    before[starts] = earlier[starts] = none
     second = starts + 1
-    earlier[second[second < len(ids)]] = CONTEXTS - 1
-    return before, earlier
+    earlier[second[second < len(ids)]] = none
+    return before, earlier + size + 2
 
 
-def outcomes(ids: np.ndarray) -> np.ndarray:
-    return np.where((ids < 0) | (ids >= OUTCOMES - 1), OUTCOMES - 1, ids)
+def outcomes(ids: np.ndarray, size: int) -> np.ndarray:
+    return np.where((ids < 0) | (ids >= size), size, ids)
 
 
 def untrained(frequency: np.ndarray) -> Model:
-    """Predicts each outcome by its frequency, whatever comes before; those of frequency 0 never."""
-    random = np.random.default_rng(0)
-    with np.errstate(divide="ignore"):
-        bias = np.log(frequency).astype(np.float32)
-    start = [random.normal(0, 0.3, (CONTEXTS, DIMENSIONS)).astype(np.float32) for _ in range(2)]
-    return Model(*start, np.zeros((OUTCOMES, DIMENSIONS), np.float32), bias)
+    """Predicts each outcome by its frequency, whatever comes before."""
+    start = np.random.default_rng(0).normal(0, SPREAD, (len(frequency), DIMENSIONS)).astype(np.float32)
+    return Model(np.zeros((2 * len(frequency) + 2, DIMENSIONS), np.float32), start, np.log(frequency).astype(np.float32), 0.5)
 
 
 def _step(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, change: np.ndarray) -> None:
@@ -128,87 +150,102 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def train(model: Model, frequency: np.ndarray, pools: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Trains `model` in place on pools of (before, earlier, outcome); returns how often each outcome was seen."""
+def train(model: Model, frequency: np.ndarray, pools: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[Model, np.ndarray, np.ndarray]:
+    """Trains on pools of (before, earlier, outcome), changing the vectors in place.
+
+    Returns the model and how often each context and each outcome was seen.
+    """
     random = np.random.default_rng(1)
     chances = np.cumsum(frequency)
-    with np.errstate(divide="ignore"):  # outcomes that don't occur are never drawn
-        offset = np.log(NOISE * frequency).astype(np.float32)
-    squares = [np.zeros(len(t), np.float32) for t in model[:3]]
-    seen = np.zeros(OUTCOMES)
+    squares = [np.zeros(len(t), np.float32) for t in model[:2]]
+    seen = [np.zeros(len(t), np.int64) for t in model[:2]]
+    nearer = model.nearer
     for pool in pools:
         order = random.permutation(len(pool[0]))
-        seen += np.bincount(pool[2], minlength=OUTCOMES)
+        for rows, counted in zip(pool, (seen[0], seen[0], seen[1]), strict=True):
+            counted += np.bincount(rows, minlength=len(counted))
         for at in range(0, len(order), BATCH):
-            before, earlier, word = (p[order[at : at + BATCH]] for p in pool)
-            noise = np.minimum(np.searchsorted(chances, random.random(NOISE), "right"), OUTCOMES - 1)
-            context = model.before[before] + model.earlier[earlier]
+            *before, word = (p[order[at : at + BATCH]] for p in pool)
+            noise = np.minimum(np.searchsorted(chances, random.random(NOISE), "right"), len(chances) - 1)
             target, others = model.outcome[word], model.outcome[noise]
-            own = 1 - _sigmoid(np.einsum("ij,ij->i", context, target) + model.bias[word] - offset[word])
-            false = -_sigmoid(context @ others.T + model.bias[noise] - offset[noise])
-            change = own[:, None] * target + false @ others
-            _step(model.outcome, squares[2], np.r_[word, noise], np.concatenate([own[:, None] * context, false.T @ context]))
-            _step(model.before, squares[0], before, change)
-            _step(model.earlier, squares[1], earlier, change)
-    return seen
-
-
-def _pools(texts: Iterable[pd.Series], ids: Ids, size: int = POOL) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            scores, to_word, to_noise = [], 0, 0
+            for rows in before:
+                context = model.context[rows]
+                scores.append(np.einsum("ij,ij->i", context, target))
+                # The bias is the log of the noise's own frequency, so both cancel out.
+                own = 1 - _sigmoid(scores[-1] - LOG_NOISE)[:, None]
+                false = -_sigmoid(context @ others.T - LOG_NOISE)
+                to_word, to_noise = to_word + own * context, to_noise + false.T @ context
+                _step(model.context, squares[0], rows, own * target + false @ others)
+            _step(model.outcome, squares[1], np.r_[word, noise], np.concatenate([to_word, to_noise]))
+            share = _sigmoid(scores[0] - scores[1] + np.float32(np.log(nearer / (1 - nearer)))).mean()
+            nearer = float(np.clip(0.99 * nearer + 0.01 * share, 0.01, 0.99))
+    return model._replace(nearer=nearer), *seen
+
+
+def _pools(texts: Iterable[pd.Series], ids: Ids, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     held, count = [], 0
     for series in texts:
         for text in series:
             held.append(np.fromiter(map(ids.__getitem__, tokens(text)), np.int64))
             count += len(held[-1])
-            if count >= size:
-                yield _pool(held)
+            if count >= POOL:
+                yield _pool(held, size)
                 held, count = [], 0
     if held:
-        yield _pool(held)
+        yield _pool(held, size)
 
 
-def _pool(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pool(held: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     every = np.concatenate(held)
     starts = np.cumsum([0, *map(len, held[:-1])])
-    return (*contexts(every, starts), outcomes(every))
+    return (*contexts(every, starts, size), outcomes(every, size))
 
 
-def fit(docs: DataFrame, words, frequency: np.ndarray) -> Model:
-    """The model trained on all of `docs`; `words` is a broadcast list of held words by rank."""
+def fit(docs: DataFrame, words, frequency: np.ndarray, n_tokens: int) -> Model:
+    """The model trained on all of `docs`, which hold `n_tokens`; `words` is a broadcast list of held words by rank."""
+    size = len(frequency) - 1
 
     def one_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = Ids(zip(words.value, range(len(words.value)), strict=True))
-        model = untrained(frequency)
-        seen = train(model, frequency, _pools((b["text"] for b in batches), ids))
-        if seen.any():
-            vectors = np.concatenate(model[:3])
-            weight = np.r_[np.full(2 * CONTEXTS, seen.sum()), seen + 1e-3]
-            yield pd.DataFrame({"row": np.arange(len(vectors)), "vector": list(vectors.astype(float)), "weight": weight})
-
-    shares = docs.select("text").mapInPandas(one_share, "row int, vector array<double>, weight double")
-    mean = Summarizer.mean(array_to_vector("vector"), F.col("weight"))
-    rows = shares.groupBy("row").agg(vector_to_array(mean).alias("vector")).orderBy("row").collect()  # a fixed number
-    start = untrained(frequency)
-    if not rows:
-        return start
-    vectors = np.array([r["vector"] for r in rows], np.float32)
-    return Model(vectors[:CONTEXTS], vectors[CONTEXTS : 2 * CONTEXTS], vectors[2 * CONTEXTS :], start.bias)
-
-
-def normalisers(model: Model) -> np.ndarray:
-    """For each pair of words before: the log of the sum of all outcomes' exponentials, as [before, earlier]."""
-    return np.stack([_normaliser(model, k) for k in range(CONTEXTS)])
-
-
-def _normaliser(model: Model, before: int) -> np.ndarray:
-    scores = (model.before[before] + model.earlier) @ model.outcome.T + model.bias
+        model, *seen = train(untrained(frequency), frequency, _pools((b["text"] for b in batches), ids, size))
+        weight = np.concatenate(seen)
+        rows = np.flatnonzero(weight)
+        vectors = np.concatenate(model[:2])
+        for at in range(0, len(rows), BATCH):
+            some = rows[at : at + BATCH]
+            yield pd.DataFrame({"row": some, "vector": list(vectors[some]), "weight": weight[some].astype(float)})
+        if len(rows):
+            yield pd.DataFrame({"row": [-1], "vector": [np.full(DIMENSIONS, model.nearer, np.float32)], "weight": [float(seen[1].sum())]})
+
+    shares = docs.select("text").coalesce(max(1, n_tokens // (SHARE * (size + 1))))
+    shares = shares.mapInPandas(one_share, "row int, vector array<float>, weight double").repartition("row")
+    mean = Summarizer.mean(array_to_vector(F.col("vector").cast("array<double>")), F.col("weight"))
+    found = shares.groupBy("row").agg(vector_to_array(mean, "float32").alias("vector")).toArrow()  # a row for each word with vectors
+    rows = found["row"].to_numpy()
+    vectors = found["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
+    model = untrained(frequency)
+    n_contexts = len(model.context)
+    of_context = (rows >= 0) & (rows < n_contexts)
+    model.context[rows[of_context]] = vectors[of_context]
+    model.outcome[rows[rows >= n_contexts] - n_contexts] = vectors[rows >= n_contexts]
+    return model._replace(nearer=float(vectors[rows < 0][0, 0])) if len(rows) else model
+
+
+def normalisers(model: Model, rows: np.ndarray) -> np.ndarray:
+    """For each of these contexts: the log of the sum of all outcomes' exponentials."""
+    scores = model.context[rows] @ model.outcome.T
+    scores += model.bias
     top = scores.max(1)
-    return top + np.log(np.exp(scores - top[:, None]).sum(1))
+    scores -= top[:, None]
+    return top + np.log(np.exp(scores, out=scores).sum(1))
 
 
 def log_chances(model: Model, sums: np.ndarray, before: np.ndarray, earlier: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Natural log of the probability of each outcome after the two words before it."""
-    context = model.before[before] + model.earlier[earlier]
-    return np.einsum("ij,ij->i", context, model.outcome[word]) + model.bias[word] - sums[before, earlier]
+    target = model.outcome[word]
+    near, far = (np.einsum("ij,ij->i", model.context[rows], target) - sums[rows] for rows in (before, earlier))
+    return np.logaddexp(near + np.log(model.nearer), far + np.log(1 - model.nearer)) + model.bias[word]
 
 
 def score(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -225,23 +262,24 @@ def score(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str = "text")
     counts = stored(word_counts(learnt))
     n_all, n_words = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
     held, held_n = frequent(counts)
-    named = held_n[: OUTCOMES - 1]
-    n_rare, rare_words = n_all - int(named.sum()), max(0, n_words - OUTCOMES + 1)
-    frequency = np.zeros(OUTCOMES)  # a small corpus has fewer words than outcomes
-    frequency[: len(named)] = named + 0.5
-    frequency[-1] = n_rare + 0.5 * (rare_words + 1)
+    size = vocabulary_size(n_all, len(held))
+    n_rare, rare_words = n_all - int(held_n[:size].sum()), n_words - size
+    frequency = np.r_[held_n[:size] + 0.5, n_rare + 0.5 * (rare_words + 1)]
     frequency /= frequency.sum()
 
     words = spark.sparkContext.broadcast(held)
-    model = fit(learnt, words, frequency)
+    model = fit(learnt, words, frequency, n_all)
     trained = spark.sparkContext.broadcast(model)
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "sums": [_normaliser(trained.value, k).astype(float) for k in batch["id"]]})
+            blocks = np.array_split(batch["id"].to_numpy(), len(batch) // CONTEXT_BLOCK + 1)
+            yield pd.DataFrame({"id": batch["id"], "total": np.concatenate([normalisers(trained.value, b) for b in blocks])})
 
-    rows = spark.range(CONTEXTS).mapInPandas(sums, "id long, sums array<double>").orderBy("id").collect()
-    log_sums = spark.sparkContext.broadcast(np.array([r["sums"] for r in rows], np.float32))
+    totals = spark.range(len(model.context)).mapInPandas(sums, "id long, total float").toArrow()
+    log_sums = np.empty(len(model.context), np.float32)
+    log_sums[totals["id"].to_numpy()] = totals["total"].to_numpy()
+    log_sums = spark.sparkContext.broadcast(log_sums)
     base_all, rare_all = np.log10(n_all + 0.5 * (n_words + 1)), np.log10(n_rare + 0.5 * (rare_words + 1))
     base_log = np.r_[np.log10(held_n + 0.5), 0.0]  # the last is for words that aren't held
 
@@ -253,10 +291,12 @@ def score(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str = "text")
             for content in batch:
                 own = tokens(content)
                 ranks = np.fromiter(map(ids.__getitem__, own), np.int64, len(own))
-                word = outcomes(ranks)
+                word = outcomes(ranks, size)
                 logs = base_log[ranks]
-                chance = log_chances(trained.value, log_sums.value, *contexts(ranks, np.array([0])), word).sum(dtype=float) / np.log(10)
-                rare = word == OUTCOMES - 1
+                places = (*contexts(ranks, np.array([0]), size), word)
+                blocks = ([p[at : at + TOKEN_BLOCK] for p in places] for at in range(0, len(own), TOKEN_BLOCK))
+                chance = sum(log_chances(trained.value, log_sums.value, *b).sum(dtype=float) for b in blocks) / np.log(10)
+                rare = word == size
                 others = Counter(own[i] for i in np.flatnonzero(ranks < 0))
                 rows.append((
                     len(own), int((ranks >= 0).sum()), logs.sum() - base_all * len(own), chance + logs[rare].sum() - rare_all * rare.sum(),

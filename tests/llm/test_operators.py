@@ -213,12 +213,21 @@ def test_language_model_is_normalised_and_learns(docs, spark):
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
     totals = language_model.score(table, F.col("doc_id") % 5 == 1).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert totals[0] > totals[1] * 0.9
-    model = language_model.untrained(np.full(language_model.OUTCOMES, 1 / language_model.OUTCOMES))
-    model.outcome[:] = random.normal(0, 1, model.outcome.shape)
-    sums = np.zeros((language_model.CONTEXTS, language_model.CONTEXTS))
-    sums[3] = language_model._normaliser(model, 3)
-    every = np.arange(language_model.OUTCOMES)
-    assert np.exp(language_model.log_chances(model, sums, np.full_like(every, 3), np.full_like(every, 9), every)).sum() == pytest.approx(1, abs=1e-3)
+    model = language_model.untrained(np.full(50, 1 / 50))._replace(nearer=0.7)
+    for vectors in model[:2]:
+        vectors[:] = random.normal(0, 1, vectors.shape)
+    sums = language_model.normalisers(model, np.arange(len(model.context)))
+    every = np.arange(50)
+    for before, earlier in [(3, 9), (50, 50), (49, 3)]:  # ranks, "another word" and "none"
+        chances = language_model.log_chances(model, sums, np.full(50, before), np.full(50, earlier + 51), every)
+        assert np.exp(chances).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_language_model_grows_with_the_corpus():
+    sizes = [language_model.vocabulary_size(n, n // 10) for n in (0, 10_000, 1_000_000, 100_000_000)]
+    assert sizes == [0, 400, 4000, 40_000]
+    before, earlier = language_model.contexts(np.array([0, 7, -1, 1, 2]), np.array([0, 3]), 5)
+    assert before.tolist() == [6, 0, 5, 6, 1] and earlier.tolist() == [13, 13, 7, 13, 13]
 
 
 def test_language_model_on_few_words(spark):
@@ -226,6 +235,7 @@ def test_language_model_on_few_words(spark):
     learnt = [(5 * i + 1, t) for i, t in enumerate(["a b", "a b", "A c", "b", "a b", None, "c a b"] * 5)]
     asked = [(5 * i, f"{x} {y}".strip()) for i, (x, y) in enumerate((x, y) for x in ["a", "b", "c", "new"] for y in ["a", "b", "c", "new", ""])]
     table = spark.createDataFrame(learnt + asked, "doc_id long, text string").repartition(3)
+    table = table.union(table.where("doc_id < 0"))  # some partitions hold no rows
     got = {r.doc_id: r for r in language_model.score(table, F.col("doc_id") % 5 == 0).collect()}
     counts = Counter(t for _, text in learnt for t in [*(text or "").lower().split(), ""])
     n, v = sum(counts.values()), len(counts)
@@ -235,8 +245,6 @@ def test_language_model_on_few_words(spark):
         base = sum(np.log10((counts[t] + 0.5) / (n + 0.5 * (v + 1))) for t in own)
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (i % 5 == 0, len(own), sum(counts[t] > 0 for t in own), n)
         assert r.base_score == pytest.approx(base)
-    model = language_model.untrained(np.r_[0.5, 0.3, np.zeros(language_model.OUTCOMES - 3), 0.2])
-    assert np.exp(language_model._normaliser(model, 3)) == pytest.approx(1, abs=1e-3)
     whole = sum(10 ** r.score for r in got.values() if r.held_out)  # texts of one or two words from the four
     assert 0.3 < whole < 1
     assert sum(r.score for r in got.values() if not r.held_out) >= sum(r.base_score for r in got.values() if not r.held_out)
