@@ -53,12 +53,25 @@ def test_jdbc_round_trip_in_parallel_ranges(spark):
     tables = _tables(spark)
     written = {r.table_name: r.row_count for r in jdbc.write_jdbc(tables, url).collect()}
     for name, df in tables.items():
-        back = jdbc.read_jdbc(spark, url, name, num_partitions=3)
+        back = jdbc.read_jdbc(spark, url, name, range_rows=3)
         assert back.schema == schemas.STORED_SCHEMAS[name]
         assert sorted(rows(back), key=str) == sorted(rows(df), key=str)
         assert back.count() == written[name]
 
 
+def test_database_ranges_stay_even_with_most_rows_on_one_day(spark):
+    url = _derby()
+    days = [dt.date(2023, 5, 5)] * 300 + [dt.date(2023, 1, 1 + i % 28) for i in range(60)] + [None] * 40
+    keys = [None, "CLMx", *(f"CLM{i:09d}" for i in range(398))]
+    claims = [(key, "P1", "ER", M("1.00"), None, True, day, "I10") for key, day in zip(keys, days, strict=True)]
+    df = transforms.transform_claims(raw_claims(spark, claims))
+    jdbc.write_jdbc({"fact_claims": df}, url)
+    back = jdbc.read_jdbc(spark, url, "fact_claims", range_rows=35)
+    assert sorted(rows(back), key=str) == sorted(rows(df), key=str)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 35 and len(sizes) < 25
+
+
 def test_failed_database_load_keeps_the_old_tables(spark):
     url = _derby()
     old = _tables(spark)
