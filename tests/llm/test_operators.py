@@ -7,6 +7,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,6 +207,34 @@ def test_shared_passages_at_every_place(spark):
         assert any(d == 0 and start <= place and end >= place + 60 for d, start, end, _ in found)
 
 
+@pytest.mark.parametrize("compared", [passages.COMPARED, 50])
+def test_partners_are_the_best_of_all(monkeypatch, compared):
+    monkeypatch.setattr(passages, "COMPARED", compared)
+    random = np.random.default_rng(5)
+    seed, around, doc = random.integers(0, 3, 1200), random.integers(0, 1 << 40, 1200), random.integers(0, 400, 1200)
+    around[:300] = around[300:600]
+    order = np.lexsort((doc, around, seed))
+    seed, around, doc = seed[order], around[order], doc[order]
+    agree = passages._agreeing(around[:, None], around[None, :]) * ((seed[:, None] == seed) & (doc[:, None] != doc))
+    partner = passages.partners(seed, around, doc)
+    best = agree.max(1)
+    assert ((partner >= 0) == (best >= passages.AGREEING)).all()
+    found = np.flatnonzero(partner >= 0)
+    assert (agree[found, partner[found]] == best[found]).all()
+
+
+def test_links_of_a_seed_in_many_batches(monkeypatch):
+    monkeypatch.setattr(passages, "LINKED_ROWS", 100)
+    random = np.random.default_rng(6)
+    rows = pd.DataFrame({"seed": 7, "around": random.integers(0, 1 << 40, 900), "doc_id": np.arange(900), "at": 0})
+    rows.loc[:399, "around"] = 1 << 39  # copies
+    rows.loc[899, "around"] = rows.loc[898, "around"] ^ 1 << 39  # apart in this order, but alike
+    rows = rows.sort_values(["seed", "around", "doc_id"], ignore_index=True)
+    links = pd.concat(passages._link(rows[i : i + 30] for i in range(0, 900, 30)))
+    pairs = set(zip(links["doc_id"], links["other_id"], strict=True))
+    assert {(i, i + 1) for i in range(399)} | {(898, 899)} <= pairs
+
+
 def test_language_model_is_normalised_and_learns(docs, spark):
     random = np.random.default_rng(3)
     pairs = [f"{a} {a}x" for a in "pqrstuvw"]  # each word foretells the next
