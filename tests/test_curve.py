@@ -14,7 +14,9 @@ SPRING = (date(2023, 4, 1), date(2023, 4, 30))
 @pytest.fixture(scope="module")
 def stored(spark, sf001, tmp_path_factory):
     wh, root = Warehouse(spark, sf001), str(tmp_path_factory.mktemp("curve"))
-    return {name: (getattr(wh, name).cache(), curve.write_by_curve(getattr(wh, name), name, f"{root}/{name}", 10**9)) for name in curve.COLUMNS}
+    yield {name: (getattr(wh, name).cache(), curve.write_by_curve(getattr(wh, name), name, f"{root}/{name}", 10**9)) for name in curve.COLUMNS}
+    for name in curve.COLUMNS:
+        getattr(wh, name).unpersist()
 
 
 @pytest.mark.parametrize("table", curve.COLUMNS)
